@@ -68,3 +68,35 @@ def assert_matches(df, sql: str, sf_dir: str, rel: float = 1e-9):
     assert len(spark_rows) == len(duck_rows), (len(spark_rows), len(duck_rows))
     for a, b in zip(spark_rows, duck_rows):
         assert _close(a, b, rel), (a, b)
+
+
+def assert_matches_by_key(df, sql: str, sf_dir: str, keys: list[str], tmp_dir: str, rel: float = 1e-9):
+    """Compare large results inside DuckDB: write the Spark rows to Parquet and join them to the SQL on keys."""
+    path = os.path.join(tmp_dir, "spark_result")
+    df.write.mode("overwrite").parquet(path)
+    con = duck(sf_dir)
+    con.execute(f"CREATE VIEW spark_result AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE TEMP TABLE oracle_result AS {sql}")
+    names = [d[0] for d in con.execute("SELECT * FROM oracle_result LIMIT 0").description]
+    assert df.columns == names, (df.columns, names)
+    n_spark = con.execute("SELECT COUNT(*) FROM spark_result").fetchall()[0][0]
+    n_oracle = con.execute("SELECT COUNT(*) FROM oracle_result").fetchall()[0][0]
+    assert n_spark == n_oracle, (n_spark, n_oracle)
+    types = dict(con.execute("SELECT column_name, column_type FROM (DESCRIBE oracle_result)").fetchall())
+    on = " AND ".join(f"s.{k} IS NOT DISTINCT FROM o.{k}" for k in keys)
+    checks = []
+    for c in names:
+        if c in keys:
+            continue
+        if types[c] in ("DOUBLE", "FLOAT"):
+            checks.append(
+                f"NOT ((s.{c} IS NULL AND o.{c} IS NULL) OR abs(s.{c} - o.{c}) <= {rel} * greatest(1.0, abs(o.{c})))"
+            )
+        else:
+            checks.append(f"s.{c} IS DISTINCT FROM o.{c}")
+    where = " OR ".join(checks) if checks else "FALSE"
+    bad = con.execute(
+        f"SELECT COUNT(*) FROM oracle_result o LEFT JOIN spark_result s ON {on} WHERE s.{keys[0]} IS NULL AND o.{keys[0]} IS NOT NULL OR ({where})"
+    ).fetchall()[0][0]
+    sample = con.execute(f"SELECT * FROM oracle_result o LEFT JOIN spark_result s ON {on} WHERE {where} LIMIT 3").fetchall()
+    assert bad == 0, (bad, sample)
