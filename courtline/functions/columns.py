@@ -32,6 +32,12 @@ def rule_list(*rules: tuple[str, Column]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*named))))
 
 
+def rule_list_sql(*rules: tuple[str, str]) -> Column:
+    """As ``rule_list``, from (rule name, SQL condition) pairs, built as one expression."""
+    named = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in rules)
+    return F.expr(f"array_sort(array_distinct(array_compact(array({named}))))")
+
+
 def epoch_micros(ts: str | Column) -> Column:
     return F.unix_micros(col(ts))
 

@@ -3,18 +3,28 @@
 ``try_parse_json`` turns a body into a Variant (NULL when it is not valid
 JSON), and ``schema_of_variant`` tells a JSON number from a numeric string, so
 each field can be checked against its declared form without a Python UDF.
+
+Fields are typed in staged projections: the field's Variant, then its kind and
+text, then the typed value. Spark keeps those stages apart (it does not inline
+a non-trivial expression that a later stage uses several times), so each
+lookup runs once per row and the generated code stays small.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
+INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+FLOAT_KINDS = ["DOUBLE", "FLOAT"]
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
+# A decimal number as text: sign, digits with an optional fraction, optional exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+
 
 @dataclass(frozen=True)
 class FieldSpec:
@@ -23,13 +33,6 @@ class FieldSpec:
     required: bool = True
 
 
-@dataclass(frozen=True)
-class ParsedField:
-    value: Column  # typed value, NULL when absent, null or mistyped
-    present: Column  # key present with a non-null value
-    mistyped: Column  # present but not of the declared form
-
-
 def parse_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
@@ -38,55 +41,60 @@ def is_object(variant: Column) -> Column:
     return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
 
 
-def _get(variant_sql: str, name: str) -> str:
-    return f"variant_get({variant_sql}, '$.{name}')"
-
-
-def integer_value(raw: str) -> Column:
-    """A JSON integer, a number with zero fraction, or a string of a signed decimal integer (trimmed), as bigint."""
-    kind = f"schema_of_variant({raw})"
-    text = f"try_variant_get({raw}, '$', 'string')"
-    dbl = f"try_variant_get({raw}, '$', 'double')"
-    return F.expr(
-        f"""CASE
-          WHEN {kind} IN {INT_KINDS} OR {kind} LIKE 'DECIMAL%'
-            THEN CASE WHEN {text} RLIKE '^-?[0-9]+$' THEN try_cast({text} AS BIGINT) END
-          WHEN {kind} IN ('DOUBLE', 'FLOAT')
-            THEN CASE WHEN {dbl} = floor({dbl}) AND abs({dbl}) < 9.2e18 THEN CAST({dbl} AS BIGINT) END
-          WHEN {kind} = 'STRING'
-            THEN CASE WHEN trim({text}) RLIKE '^[+-]?[0-9]+$' THEN try_cast(trim({text}) AS BIGINT) END
-        END"""
-    )
+def present_col(name: str) -> str:
+    return f"_present_{name}"
 
 
-# A decimal number as text: sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+def mistyped_col(name: str) -> str:
+    return f"_mistyped_{name}"
 
 
-def double_value(raw: str) -> Column:
-    """A JSON number, or a string holding a decimal number (spaces allowed around it), as double."""
-    kind = f"schema_of_variant({raw})"
-    text = f"try_variant_get({raw}, '$', 'string')"
-    return F.expr(
-        f"""CASE
-          WHEN {kind} IN {INT_KINDS} OR {kind} LIKE 'DECIMAL%' OR {kind} IN ('DOUBLE', 'FLOAT')
-            THEN try_variant_get({raw}, '$', 'double')
-          WHEN {kind} = 'STRING' AND trim({text}) RLIKE '{DECIMAL_TEXT}'
-            THEN try_cast(trim({text}) AS DOUBLE)
-        END"""
-    )
-
-
-def parse_field(variant_col: str, spec: FieldSpec) -> ParsedField:
-    raw = _get(f"`{variant_col}`", spec.name)
-    present = F.expr(f"{raw} IS NOT NULL AND NOT is_variant_null({raw})")
+def _typed_sql(spec: FieldSpec) -> str:
+    """SQL for the typed value of one field, from its staged Variant (_r), kind (_k) and text (_s)."""
+    k, t, r = f"`_k_{spec.name}`", f"`_s_{spec.name}`", f"`_r_{spec.name}`"
+    ints = ", ".join(f"'{x}'" for x in INT_KINDS)
+    floats = ", ".join(f"'{x}'" for x in FLOAT_KINDS)
+    numeric = f"({k} IN ({ints}) OR {k} LIKE 'DECIMAL%')"
+    number = f"try_variant_get({r}, '$', 'double')"
     if spec.kind == "string":
-        value = F.expr(f"CASE WHEN schema_of_variant({raw}) = 'STRING' THEN try_variant_get({raw}, '$', 'string') END")
-    elif spec.kind == "double":
-        value = double_value(raw)
-    else:
-        value = integer_value(raw)
-        if spec.kind == "int":
-            value = F.when(value.between(INT32_MIN, INT32_MAX), value.cast("int"))
-    value = F.when(present, value)
-    return ParsedField(value, present, present & value.isNull())
+        return f"CASE WHEN {k} = 'STRING' THEN {t} END"
+    if spec.kind == "double":
+        return (
+            f"CASE WHEN {numeric} OR {k} IN ({floats}) THEN {number} "
+            f"WHEN {k} = 'STRING' AND trim({t}) RLIKE '{DECIMAL_TEXT}' THEN try_cast(trim({t}) AS DOUBLE) END"
+        )
+    value = (
+        f"CASE WHEN {numeric} AND {t} RLIKE '^-?[0-9]+$' THEN try_cast({t} AS BIGINT) "
+        f"WHEN {k} IN ({floats}) AND {number} = floor({number}) AND abs({number}) < 9.2e18 THEN CAST({number} AS BIGINT) "
+        f"WHEN {k} = 'STRING' AND trim({t}) RLIKE '{INTEGER_TEXT}' THEN try_cast(trim({t}) AS BIGINT) END"
+    )
+    if spec.kind == "int":
+        return f"CASE WHEN ({value}) BETWEEN {INT32_MIN} AND {INT32_MAX} THEN CAST(({value}) AS INT) END"
+    return value
+
+
+def add_typed_fields(df: DataFrame, body: str, specs: list[FieldSpec]) -> DataFrame:
+    """Adds ``is_object`` and, per field, its typed value plus present and mistyped flags.
+
+    A field is present when its key holds a non-null value, and mistyped when
+    present but not of its declared form; its value is NULL in both other cases.
+    Each stage is one projection written as SQL expressions.
+    """
+    keep = [f"`{c}`" for c in df.columns]
+    staged = df.selectExpr(*keep, f"try_parse_json(`{body}`) AS _v")
+    staged = staged.selectExpr("*", *[f"try_variant_get(_v, '$.{s.name}', 'variant') AS `_r_{s.name}`" for s in specs])
+    staged = staged.selectExpr(
+        "*",
+        *[f"schema_of_variant(`_r_{s.name}`) AS `_k_{s.name}`" for s in specs],
+        *[f"try_variant_get(`_r_{s.name}`, '$', 'string') AS `_s_{s.name}`" for s in specs],
+    )
+    staged = staged.selectExpr("*", *[f"{_typed_sql(s)} AS `_t_{s.name}`" for s in specs])
+    out = []
+    for s in specs:
+        present = f"(`_k_{s.name}` IS NOT NULL AND `_k_{s.name}` <> 'VOID')"
+        out += [
+            f"CASE WHEN {present} THEN `_t_{s.name}` END AS `{s.name}`",
+            f"{present} AS `{present_col(s.name)}`",
+            f"({present} AND `_t_{s.name}` IS NULL) AS `{mistyped_col(s.name)}`",
+        ]
+    return staged.selectExpr(*keep, "coalesce(startswith(schema_of_variant(_v), 'OBJECT<'), false) AS is_object", *out)

@@ -80,7 +80,7 @@ def duplicate_keys(rows: DataFrame, keys: list[str], line: str = "line_no") -> D
     """Keys carried by two or more distinct lines, with the line count and the first line."""
     return (
         rows.select(line, *keys)
-        .dropDuplicates([line])
+        .distinct()
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("line_count"), F.min(line).alias("first_line_no"))
         .filter(F.col("line_count") >= 2)
@@ -117,7 +117,7 @@ def resolve_conference_ids(team_entries: DataFrame, conferences: DataFrame) -> D
 
 
 def resolve_roster_team_ids(roster_entries: DataFrame, teams: DataFrame) -> DataFrame:
-    lines = roster_entries.dropDuplicates(["line_no"])
+    lines = roster_entries.select("line_no", "player_name", "team_name").distinct()
     return resolve_keys(lines, teams, "team_name", "team_id").select("line_no", "player_name", "team_name", "team_id")
 
 

@@ -30,9 +30,10 @@ BUCKET_METRIC = "team_win_prediction_request_latency_seconds_bucket"
 QUANTILES = [0.5, 0.95]
 
 
-def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request_id (repeated ids are exact copies)."""
-    return log.dropDuplicates(["request_id"])
+def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:
+    """One row per request_id with ``columns``. Repeated ids are exact copies, so a hash distinct
+    over just the needed columns removes them (map-side first, then one shuffle)."""
+    return log.select("request_id", *columns).distinct()
 
 
 def bucket_counts(latency: Column) -> list[Column]:
@@ -67,7 +68,7 @@ def _running(per_minute: DataFrame, key: str, measures: list[str]) -> DataFrame:
 def request_counter_samples(log: DataFrame) -> DataFrame:
     """Per instance and whole minute t: requests and errors with ts < t (cumulative)."""
     per_minute = (
-        distinct_requests(log)
+        distinct_requests(log, "instance", "ts", "is_error")
         .groupBy("instance", minute_after("ts").alias("m"))
         .agg(F.count(F.lit(1)).alias("requests_total"), F.count_if("is_error").alias("errors_total"))
     )
@@ -79,7 +80,7 @@ def latency_histogram_samples(log: DataFrame) -> DataFrame:
     """Per instance, whole minute t and bucket: cumulative count with latency <= bound, and latency sum."""
     buckets = [f"b{i}" for i in range(len(BUCKET_BOUNDS))]
     per_minute = (
-        distinct_requests(log)
+        distinct_requests(log, "instance", "ts", "latency_seconds")
         .groupBy("instance", minute_after("ts").alias("m"))
         .agg(*bucket_counts(F.col("latency_seconds")), F.sum("latency_seconds").alias("latency_sum"))
     )
@@ -98,7 +99,7 @@ def _trailing_minutes(first_minute: Column) -> Column:
 def request_rates_from_log(log: DataFrame) -> DataFrame:
     """Exact per-instance request and error counts and rates over (t - 300 s, t], every minute."""
     per_minute = (
-        distinct_requests(log)
+        distinct_requests(log, "instance", "ts", "is_error")
         .groupBy("instance", minute_at_or_after("ts").alias("m"))
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_error").alias("e"))
     )
@@ -153,7 +154,9 @@ def bucket_array(counts: list[Column]) -> Column:
 def latency_quantiles_from_log(log: DataFrame) -> DataFrame:
     """p50 and p95 latency over (t - 300 s, t] for every minute t, from bucket counts over all instances."""
     n = len(BUCKET_BOUNDS)
-    per_minute = distinct_requests(log).groupBy(minute_at_or_after("ts").alias("m")).agg(*bucket_counts(F.col("latency_seconds")))
+    per_minute = distinct_requests(log, "ts", "latency_seconds").groupBy(minute_at_or_after("ts").alias("m")).agg(
+        *bucket_counts(F.col("latency_seconds"))
+    )
     windows = (
         per_minute.select(_trailing_minutes(F.col("m")).alias("t"), *[f"b{i}" for i in range(n)])
         .groupBy("t")
@@ -164,8 +167,8 @@ def latency_quantiles_from_log(log: DataFrame) -> DataFrame:
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Scraped samples with exact repeats removed (same series and scrape time)."""
-    return samples.dropDuplicates(["instance", "metric", "le", "scraped_at"])
+    """Scraped samples with exact repeats removed (same series and scrape time are copies)."""
+    return samples.select("instance", "metric", "le", "scraped_at", "value").distinct()
 
 
 def windowed_increase(samples: DataFrame, keys: list[str]) -> DataFrame:
@@ -285,7 +288,7 @@ def approx_latency_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFr
     accuracy, from mergeable sketches built partially on each task.
     """
     grouped = (
-        distinct_requests(log)
+        distinct_requests(log, "ts", "model_name", "latency_seconds")
         .groupBy(utc_day("ts").alias("day"), "model_name")
         .agg(
             F.count(F.lit(1)).alias("request_count"),
@@ -298,7 +301,7 @@ def approx_latency_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFr
 def model_traffic_by_version(log: DataFrame) -> DataFrame:
     """Per UTC day, model name and version (NULL its own group): traffic, failures and mean latency."""
     grouped = (
-        distinct_requests(log)
+        distinct_requests(log, "ts", "model_name", "model_version", "is_error", "latency_seconds")
         .groupBy(utc_day("ts").alias("day"), "model_name", "model_version")
         .agg(F.count(F.lit(1)).alias("request_count"), F.count_if("is_error").alias("error_count"), F.avg("latency_seconds").alias("mean_latency"))
     )

@@ -115,7 +115,7 @@ def test_counter_resets_across_days(spark):
 
 def test_approx_percentiles_within_rank_error(spark, sf_dir):
     got = jobs.run_approx_latency_percentiles(spark, sf_dir)
-    log = M.distinct_requests(spark.read.parquet(f"{sf_dir}/request_log.parquet"))
+    log = M.distinct_requests(spark.read.parquet(f"{sf_dir}/request_log.parquet"), "ts", "model_name", "latency_seconds")
     from courtline.functions.columns import utc_day
 
     groups = log.groupBy(utc_day("ts").alias("day"), "model_name").agg(F.sort_array(F.collect_list("latency_seconds")).alias("v"))
