@@ -8,6 +8,7 @@ schemas are conformed (declared types, created_at) first.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,27 +119,46 @@ def run_conform_feature_tables(
 
 
 def run_refresh_all_features(
-    spark: SparkSession, source_dir: str, now: datetime | None = None, store_root: str | None = None
+    spark: SparkSession, source_dir: str, now: datetime | None = None, store_root: str | None = None, parallelism: int = 4
 ) -> DataFrame:
-    """Run all eight feature jobs in dependency order and publish every table; report row counts."""
+    """Run all eight feature jobs in dependency order and publish every table; report row counts.
+
+    Jobs without a dependency between them are submitted from a small thread
+    pool, so their Spark jobs share the cluster instead of queueing behind each
+    other. Team stats read the published player metrics, and the training table
+    reads the published team stats and roster tables.
+    """
     now = now or datetime.now(timezone.utc)
     store = SnapshotStore(spark, store_root)
     create_declared_tables(store)
     source = _source(spark, source_dir)
+
+    def metrics_then_team_stats() -> dict[str, DataFrame]:
+        metrics = materialize(source, store, feats.player_derived_metrics, ["players", "player_season_stats"], "player_derived_metrics_features")
+        team = store.publish(feats.team_aggregated_stats(store.read("player_derived_metrics_features")), "team_aggregated_stats_features")
+        return {"player_derived_metrics_features": metrics, "team_aggregated_stats_features": team}
+
+    def roster() -> dict[str, DataFrame]:
+        return {"team_roster_composition_features": materialize(source, store, feats.team_roster_composition, ["players"], "team_roster_composition_features")}
+
+    def declared(name: str, job: Callable[[DataFrame], DataFrame], src: str) -> Callable[[], dict[str, DataFrame]]:
+        return lambda: {name: store.publish(conform(job(source(src)), name, now), name)}
+
     published: dict[str, DataFrame] = {}
-    published["player_derived_metrics_features"] = materialize(
-        source, store, feats.player_derived_metrics, ["players", "player_season_stats"], "player_derived_metrics_features"
-    )
-    published["team_aggregated_stats_features"] = store.publish(
-        feats.team_aggregated_stats(store.read("player_derived_metrics_features")), "team_aggregated_stats_features"
-    )
-    published["team_roster_composition_features"] = materialize(
-        source, store, feats.team_roster_composition, ["players"], "team_roster_composition_features"
-    )
-    published[tables.TRAINING_TABLE] = store.publish(
-        feats.team_training_dataset(store.read("team_aggregated_stats_features"), store.read("team_roster_composition_features"), source("teams")),
-        tables.TRAINING_TABLE,
-    )
-    for name, job, src in DECLARED_JOBS:
-        published[name] = store.publish(conform(job(source(src)), name, now), name)
-    return _counts(spark, published)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        upstream = [pool.submit(metrics_then_team_stats), pool.submit(roster)]
+        others = [pool.submit(declared(name, job, src)) for name, job, src in DECLARED_JOBS]
+        for f in upstream:
+            published.update(f.result())
+        training = pool.submit(
+            lambda: store.publish(
+                feats.team_training_dataset(store.read("team_aggregated_stats_features"), store.read("team_roster_composition_features"), source("teams")),
+                tables.TRAINING_TABLE,
+            )
+        )
+        for f in others:
+            published.update(f.result())
+        published[tables.TRAINING_TABLE] = training.result()
+    order = ["player_derived_metrics_features", "team_aggregated_stats_features", "team_roster_composition_features", tables.TRAINING_TABLE]
+    order += [name for name, _, _ in DECLARED_JOBS]
+    return _counts(spark, {name: published[name] for name in order})
