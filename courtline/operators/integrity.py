@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import rule_list
-from courtline.tables import NULLABLE, SCHEMAS, SHOT_KINDS, STAT_COUNTERS
+from courtline.tables import NATURAL_KEYS, NULLABLE, SCHEMAS, SHOT_KINDS, STAT_COUNTERS
 
 SOURCE_TABLES = ["conferences", "teams", "players", "player_season_stats"]
 
@@ -56,6 +56,35 @@ def check_rows(sources: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values carried by more than one row, with the row count (one grouped count)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter(F.col("row_count") > 1)
+
+
+def duplicate_source_keys(sources: dict[str, DataFrame]) -> DataFrame:
+    """Primary (id) and natural keys of the source tables held by more than one row.
+
+    One row per table, key name and repeated key value (rendered as text), with
+    how many rows carry it.
+    """
+    parts = []
+    for table in SOURCE_TABLES:
+        for keys in (["id"], NATURAL_KEYS[table]):
+            dup = check_unique(sources[table], keys)
+            parts.append(
+                dup.select(
+                    F.lit(table).alias("table_name"),
+                    F.lit(",".join(keys)).alias("key_columns"),
+                    F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys]).alias("key_value"),
+                    "row_count",
+                )
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 FOREIGN_KEYS = [
     ("teams", "conference_id", "conferences"),
     ("players", "team_id", "teams"),

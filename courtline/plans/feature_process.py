@@ -73,12 +73,20 @@ def checked_int(column: str, table: str) -> F.Column:
 
 
 def conform(df: DataFrame, table: str, now: datetime) -> DataFrame:
-    """Cast rows to the declared columns of ``table`` and stamp created_at = now."""
-    declared = tables.DECLARED_FEATURE_SCHEMAS[table]
+    """Cast rows to the declared columns of ``table`` and stamp created_at = now.
+
+    Source tables keep a created_at they already carry; feature tables are
+    always stamped with the publish time.
+    """
+    declared = tables.DECLARED_FEATURE_SCHEMAS.get(table) or tables.SCHEMAS[table]
+    keep_created = table in tables.SCHEMAS and "created_at" in df.columns
     cols = []
     for field in declared.fields:
         if field.name == "created_at":
-            cols.append(F.lit(now).cast("timestamp").alias("created_at"))
+            stamp = F.lit(now).cast("timestamp")
+            cols.append((F.coalesce(F.col("created_at").cast("timestamp"), stamp) if keep_created else stamp).alias("created_at"))
+        elif field.name not in df.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif isinstance(field.dataType, T.IntegerType):
             cols.append(checked_int(field.name, table).alias(field.name))
         else:

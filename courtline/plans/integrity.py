@@ -18,6 +18,10 @@ def run_check_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.check_rows(_sources(spark, source_dir))
 
 
+def run_duplicate_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.duplicate_source_keys(_sources(spark, source_dir))
+
+
 def run_orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.orphan_rows(_sources(spark, source_dir))
 

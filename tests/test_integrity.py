@@ -71,3 +71,17 @@ def test_delete_job_publishes_remaining_rows(spark, sf_dir, tmp_path):
     removed = jobs.run_delete_teams_cascade(spark, sf_dir, ids, store_root=str(tmp_path))
     assert removed.count() == 0
     assert spark.table("players").count() == spark.read.parquet(f"{sf_dir}/players.parquet").count()
+
+
+def test_duplicate_source_keys_matches_sql(spark, sf_dir, data_root):
+    for folder in (sf_dir, f"{data_root}/odd"):
+        assert_matches(jobs.run_duplicate_source_keys(spark, folder), reference_sql("duplicate_source_keys"), folder)
+
+
+def test_duplicate_keys_found(spark):
+    teams = spark.createDataFrame(
+        [(1, "a", 7, "1-0", 1, 0, None), (1, "b", 7, "1-0", 1, 0, None), (3, "b", 7, "1-0", 1, 0, None)], tables.TEAMS
+    )
+    empty = {t: spark.createDataFrame([], tables.SCHEMAS[t]) for t in I.SOURCE_TABLES}
+    got = {(r.key_columns, r.key_value): r.row_count for r in I.duplicate_source_keys({**empty, "teams": teams}).collect()}
+    assert got == {("id", "1"): 2, ("team_name", "b"): 2}

@@ -63,3 +63,11 @@ def test_create_declared_tables_once(spark, tmp_path):
             spark.sql(f"DROP TABLE {name}")
     jobs.create_declared_tables(store)
     assert all(spark.table(n).count() == 0 for n in tables.DECLARED_FEATURE_SCHEMAS)
+
+
+def test_conform_source_rows_keep_or_default_created_at(spark):
+    rows = spark.createDataFrame([(1, "x", 2, "1-0", 1, 0, None)], tables.TEAMS).drop("created_at")
+    out = jobs.conform(rows, "teams", NOW).collect()[0]
+    assert out.created_at == NOW.replace(tzinfo=None)
+    stamped = spark.createDataFrame([(1, "x", 2, "1-0", 1, 0, datetime(2020, 1, 1))], tables.TEAMS)
+    assert jobs.conform(stamped, "teams", NOW).collect()[0].created_at == datetime(2020, 1, 1)
