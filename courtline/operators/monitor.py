@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import MINUTE_US, epoch_micros, minute_after, minute_at_or_after, utc_day
+from courtline.functions.columns import MINUTE_US, epoch_micros, minute_at_or_after, utc_day
 
 WINDOW_SECONDS = 300
 WINDOW_MINUTES = WINDOW_SECONDS // 60
@@ -44,19 +44,24 @@ def bucket_counts(latency: Column) -> list[Column]:
     ]
 
 
-def _grid(per_minute: DataFrame, key: str) -> DataFrame:
-    """Every minute from the key's first to its last minute, with a marker column."""
+def _grid(per_minute: DataFrame, key: str, step_us: int) -> DataFrame:
+    """Every step from the key's first to its last sample time, with a marker column."""
     span = per_minute.groupBy(key).agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    return span.select(key, F.explode(F.sequence("lo", "hi", F.lit(MINUTE_US))).alias("m"), F.lit(True).alias("_grid"))
+    return span.select(key, F.explode(F.sequence("lo", "hi", F.lit(step_us))).alias("m"), F.lit(True).alias("_grid"))
 
 
-def _running(per_minute: DataFrame, key: str, measures: list[str]) -> DataFrame:
+def step_after(ts: str, step_us: int) -> Column:
+    """The first multiple of ``step_us`` (epoch microseconds) strictly after ``ts``."""
+    return (F.floor(epoch_micros(ts) / step_us) + 1) * step_us
+
+
+def _running(per_minute: DataFrame, key: str, measures: list[str], step_us: int = MINUTE_US) -> DataFrame:
     """Cumulative sums of ``measures`` at every grid minute of each key, idle minutes included.
 
     Grid rows and per-minute totals are unioned and summed with a range window,
     so the only shuffle is the one that clusters each key's minutes.
     """
-    grid = _grid(per_minute, key)
+    grid = _grid(per_minute, key, step_us)
     for m in measures:
         grid = grid.withColumn(m, F.lit(0).cast(per_minute.schema[m].dataType))
     events = per_minute.select(key, "m", F.lit(False).alias("_grid"), *measures)
@@ -65,46 +70,47 @@ def _running(per_minute: DataFrame, key: str, measures: list[str]) -> DataFrame:
     return both.select(key, "m", "_grid", *[F.sum(m).over(upto).alias(m) for m in measures]).filter("_grid").drop("_grid")
 
 
-def request_counter_samples(log: DataFrame) -> DataFrame:
-    """Per instance and whole minute t: requests and errors with ts < t (cumulative)."""
+def request_counter_samples(log: DataFrame, step_us: int = MINUTE_US) -> DataFrame:
+    """Per instance and sample time t (every step, idle steps included): requests and errors with ts < t."""
     per_minute = (
         distinct_requests(log, "instance", "ts", "is_error")
-        .groupBy("instance", minute_after("ts").alias("m"))
+        .groupBy("instance", step_after("ts", step_us).alias("m"))
         .agg(F.count(F.lit(1)).alias("requests_total"), F.count_if("is_error").alias("errors_total"))
     )
-    out = _running(per_minute, "instance", ["requests_total", "errors_total"])
+    out = _running(per_minute, "instance", ["requests_total", "errors_total"], step_us)
     return out.select("instance", F.timestamp_micros("m").alias("sample_ts"), "requests_total", "errors_total")
 
 
-def latency_histogram_samples(log: DataFrame) -> DataFrame:
-    """Per instance, whole minute t and bucket: cumulative count with latency <= bound, and latency sum."""
+def latency_histogram_samples(log: DataFrame, step_us: int = MINUTE_US) -> DataFrame:
+    """Per instance, sample time t and bucket: cumulative count with latency <= bound, and latency sum."""
     buckets = [f"b{i}" for i in range(len(BUCKET_BOUNDS))]
     per_minute = (
         distinct_requests(log, "instance", "ts", "latency_seconds")
-        .groupBy("instance", minute_after("ts").alias("m"))
+        .groupBy("instance", step_after("ts", step_us).alias("m"))
         .agg(*bucket_counts(F.col("latency_seconds")), F.sum("latency_seconds").alias("latency_sum"))
     )
-    out = _running(per_minute, "instance", [*buckets, "latency_sum"])
+    out = _running(per_minute, "instance", [*buckets, "latency_sum"], step_us)
     rows = F.array(*[F.struct(F.lit(label).alias("le"), F.col(b).alias("bucket_count")) for label, b in zip(BUCKET_LABELS, buckets)])
     return out.select(
         "instance", F.timestamp_micros("m").alias("sample_ts"), F.inline(rows), "latency_sum"
     ).select("instance", "sample_ts", "le", "bucket_count", "latency_sum")
 
 
-def _trailing_minutes(first_minute: Column) -> Column:
-    """The five evaluation minutes whose window (t - 300 s, t] holds a row whose first minute at or after it is given."""
-    return F.explode(F.sequence(first_minute, first_minute + (WINDOW_MINUTES - 1) * MINUTE_US, F.lit(MINUTE_US)))
+def _trailing_minutes(first_minute: Column, minutes: int = WINDOW_MINUTES) -> Column:
+    """The evaluation minutes whose window (t - span, t] holds a row, given the row's first minute at or after it."""
+    return F.explode(F.sequence(first_minute, first_minute + (minutes - 1) * MINUTE_US, F.lit(MINUTE_US)))
 
 
-def request_rates_from_log(log: DataFrame) -> DataFrame:
-    """Exact per-instance request and error counts and rates over (t - 300 s, t], every minute."""
+def request_rates_from_log(log: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Exact per-instance request and error counts and rates over (t - span, t], every minute."""
+    span = window_minutes * 60
     per_minute = (
         distinct_requests(log, "instance", "ts", "is_error")
         .groupBy("instance", minute_at_or_after("ts").alias("m"))
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_error").alias("e"))
     )
     windows = (
-        per_minute.select("instance", _trailing_minutes(F.col("m")).alias("t"), "n", "e")
+        per_minute.select("instance", _trailing_minutes(F.col("m"), window_minutes).alias("t"), "n", "e")
         .groupBy("instance", "t")
         .agg(F.sum("n").alias("request_count"), F.sum("e").alias("error_count"))
     )
@@ -113,8 +119,8 @@ def request_rates_from_log(log: DataFrame) -> DataFrame:
         F.timestamp_micros("t").alias("eval_ts"),
         "request_count",
         "error_count",
-        (F.col("request_count") / WINDOW_SECONDS).alias("request_rate"),
-        (F.col("error_count") / WINDOW_SECONDS).alias("error_rate"),
+        (F.col("request_count") / span).alias("request_rate"),
+        (F.col("error_count") / span).alias("error_rate"),
     )
 
 
@@ -151,14 +157,14 @@ def bucket_array(counts: list[Column]) -> Column:
     return F.array(*[F.struct(F.lit(b).alias("bound"), c.cast("double").alias("value")) for b, c in zip(BUCKET_BOUNDS, counts)])
 
 
-def latency_quantiles_from_log(log: DataFrame) -> DataFrame:
-    """p50 and p95 latency over (t - 300 s, t] for every minute t, from bucket counts over all instances."""
+def latency_quantiles_from_log(log: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """p50 and p95 latency over (t - span, t] for every minute t, from bucket counts over all instances."""
     n = len(BUCKET_BOUNDS)
     per_minute = distinct_requests(log, "ts", "latency_seconds").groupBy(minute_at_or_after("ts").alias("m")).agg(
         *bucket_counts(F.col("latency_seconds"))
     )
     windows = (
-        per_minute.select(_trailing_minutes(F.col("m")).alias("t"), *[f"b{i}" for i in range(n)])
+        per_minute.select(_trailing_minutes(F.col("m"), window_minutes).alias("t"), *[f"b{i}" for i in range(n)])
         .groupBy("t")
         .agg(*[F.sum(f"b{i}").alias(f"b{i}") for i in range(n)])
     )
@@ -171,16 +177,19 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return samples.select("instance", "metric", "le", "scraped_at", "value").distinct()
 
 
-def windowed_increase(samples: DataFrame, keys: list[str]) -> DataFrame:
-    """Per series ``keys`` and whole minute t: extrapolated counter increase over (t - 300 s, t].
+def windowed_increase(samples: DataFrame, keys: list[str], window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Per series ``keys`` and whole minute t: extrapolated counter increase over (t - span, t].
 
     Columns: keys, t (epoch micros), sample_count, increase and rate (per
     second). A counter drop counts as a restart from zero. Windows with fewer
     than two samples give no row.
     """
+    span = window_minutes * 60
     points = samples.select(*keys, epoch_micros("scraped_at").alias("us"), F.col("value"))
     grouped = (
-        points.select(*keys, _trailing_minutes(F.ceil(F.col("us") / MINUTE_US) * MINUTE_US).alias("t"), F.struct("us", "value").alias("p"))
+        points.select(
+            *keys, _trailing_minutes(F.ceil(F.col("us") / MINUTE_US) * MINUTE_US, window_minutes).alias("t"), F.struct("us", "value").alias("p")
+        )
         .groupBy(*keys, "t")
         .agg(F.array_sort(F.collect_list("p")).alias("pts"))
         .filter(F.size("pts") >= 2)
@@ -203,7 +212,7 @@ def windowed_increase(samples: DataFrame, keys: list[str]) -> DataFrame:
         n.cast("bigint").alias("sample_count"),
         increase.alias("increase"),
         ((last_us - first_us) / 1e6).alias("d"),
-        ((first_us - (F.col("t") - WINDOW_SECONDS * 1_000_000)) / 1e6).alias("s0"),
+        ((first_us - (F.col("t") - span * 1_000_000)) / 1e6).alias("s0"),
         ((F.col("t") - last_us) / 1e6).alias("e"),
         first_value.alias("v0"),
     )
@@ -216,32 +225,33 @@ def windowed_increase(samples: DataFrame, keys: list[str]) -> DataFrame:
         + F.when(start < 1.1 * gap, start).otherwise(gap / 2)
         + F.when(c("e") < 1.1 * gap, c("e")).otherwise(gap / 2)
     )
-    return staged.select(*keys, "t", "sample_count", "increase", (c("increase") * extended / c("d") / WINDOW_SECONDS).alias("rate"))
+    return staged.select(*keys, "t", "sample_count", "increase", (c("increase") * extended / c("d") / span).alias("rate"))
 
 
-def counter_rate(samples: DataFrame, metric: str, rate_name: str) -> DataFrame:
+def counter_rate(samples: DataFrame, metric: str, rate_name: str, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Per instance and minute: samples in the window, increase and per-second rate of one counter."""
     series = distinct_samples(samples.filter(F.col("metric") == metric))
-    out = windowed_increase(series, ["instance"])
+    out = windowed_increase(series, ["instance"], window_minutes)
     return out.select("instance", F.timestamp_micros("t").alias("eval_ts"), "sample_count", "increase", F.col("rate").alias(rate_name))
 
 
-def request_rate(samples: DataFrame) -> DataFrame:
-    return counter_rate(samples, REQUESTS_METRIC, "request_rate")
+def request_rate(samples: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    return counter_rate(samples, REQUESTS_METRIC, "request_rate", window_minutes)
 
 
-def error_rate(samples: DataFrame) -> DataFrame:
-    return counter_rate(samples, ERRORS_METRIC, "error_rate")
+def error_rate(samples: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Errors per second (not a share of requests)."""
+    return counter_rate(samples, ERRORS_METRIC, "error_rate", window_minutes)
 
 
 def le_bound(le: Column) -> Column:
     return F.when(le == "+Inf", F.lit(float("inf"))).otherwise(le.cast("double"))
 
 
-def latency_quantiles(samples: DataFrame) -> DataFrame:
+def latency_quantiles(samples: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """p50 and p95 per minute from bucket rates summed over instances, made monotone in le."""
     series = distinct_samples(samples.filter(F.col("metric") == BUCKET_METRIC)).withColumn("bound", le_bound(F.col("le")))
-    rates = windowed_increase(series, ["instance", "bound"])
+    rates = windowed_increase(series, ["instance", "bound"], window_minutes)
     per_le = rates.groupBy("t", "bound").agg(F.sum("rate").alias("value"))
     per_t = per_le.groupBy("t").agg(F.array_sort(F.collect_list(F.struct("bound", "value"))).alias("raw"))
     raw = F.col("raw")

@@ -130,3 +130,27 @@ def test_approx_percentiles_within_rank_error(spark, sf_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_longer_window_and_step_match_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up request log rows for the test, spread over two hours on two instances.
+    rows = [(i, rng.uniform(0, 7200), rng.choice("ab"), rng.random() < 0.2, rng.uniform(0.001, 3)) for i in range(300)]
+    log = _log(spark, rows)
+    got = {(r.instance, r.eval_ts): (r.request_count, r.error_count) for r in M.request_rates_from_log(log, window_minutes=10).collect()}
+    expected = {}
+    for _, s, inst, err, _ in rows:
+        first = math.ceil(s / 60)
+        for k in range(10):
+            t = at(timedelta(minutes=first + k))
+            n, e = expected.get((inst, t), (0, 0))
+            expected[(inst, t)] = (n + 1, e + int(err))
+    assert got == expected
+    step = 5 * 60_000_000
+    samples = M.request_counter_samples(log, step_us=step).collect()
+    for r in samples:
+        t = (r.sample_ts - at(timedelta(0))).total_seconds()
+        assert t % 300 == 0
+        assert r.requests_total == sum(1 for _, s, inst, _, _ in rows if inst == r.instance and s < t)
