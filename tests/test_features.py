@@ -96,3 +96,13 @@ def test_plan_prunes_columns_and_aggregates_partially(spark, sf_dir):
     plan = jobs.run_team_roster_composition(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "hometown" not in plan and "created_at" not in plan
     assert "partial_count" in plan
+
+
+def test_command_line_job(spark, sf_dir, tmp_path):
+    from courtline.__main__ import jobs
+
+    known = jobs()
+    assert "team_training_dataset" in known and "request_rates_from_log" in known
+    out = str(tmp_path / "out")
+    known["conference_win_rate"](spark, sf_dir).write.parquet(out)
+    assert spark.read.parquet(out).count() == jobs()["conference_win_rate"](spark, sf_dir).count()
