@@ -14,16 +14,22 @@ from courtline.sources.parquet import read_table
 from courtline.sources.store import SnapshotStore
 
 
-def snapshot_tables(spark: SparkSession, read: Callable[[str], DataFrame], store: SnapshotStore) -> DataFrame:
+def snapshot_tables(
+    spark: SparkSession, read: Callable[[str], DataFrame], store: SnapshotStore, split_by_id: int | None = None
+) -> DataFrame:
     """Copy each source table whole, with its declared types, into a snapshot of the same name.
 
-    Returns one row per table: row_count, min_id and max_id of the copied rows,
-    each computed from the written snapshot in one aggregate.
+    With ``split_by_id`` the rows are range-partitioned on id into that many
+    tasks first, so each snapshot file covers one id range (file statistics then
+    prune id lookups). Returns one row per table: row_count, min_id and max_id
+    of the copied rows, each computed from the written snapshot in one aggregate.
     """
     summaries = []
     for name in SOURCE_TABLES:
         schema = tables.SCHEMAS[name]
         df = read(name).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if split_by_id:
+            df = df.repartitionByRange(split_by_id, "id")
         copied = store.publish(df, name)
         summaries.append(
             copied.agg(F.count(F.lit(1)).alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id")).select(
@@ -47,13 +53,16 @@ def run_snapshot_from_jdbc(
     return snapshot_tables(spark, read, SnapshotStore(spark, store_root))
 
 
-def run_snapshot_source_tables(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
-    """Snapshot the source tables from a Parquet source folder."""
+def run_snapshot_source_tables(
+    spark: SparkSession, source_dir: str, store_root: str | None = None, num_partitions: int | None = None
+) -> DataFrame:
+    """Snapshot the source tables from a Parquet source folder, split across tasks by id range."""
 
     def read(name: str) -> DataFrame:
         return read_table(spark, source_dir, name)
 
-    return snapshot_tables(spark, read, SnapshotStore(spark, store_root))
+    parts = num_partitions or spark.sparkContext.defaultParallelism
+    return snapshot_tables(spark, read, SnapshotStore(spark, store_root), parts)
 
 
 def jdbc_query(spark: SparkSession, options: Mapping[str, str], sql: str) -> DataFrame:

@@ -71,3 +71,11 @@ def test_conform_source_rows_keep_or_default_created_at(spark):
     assert out.created_at == NOW.replace(tzinfo=None)
     stamped = spark.createDataFrame([(1, "x", 2, "1-0", 1, 0, datetime(2020, 1, 1))], tables.TEAMS)
     assert jobs.conform(stamped, "teams", NOW).collect()[0].created_at == datetime(2020, 1, 1)
+
+
+def test_snapshot_files_cover_id_ranges(spark, sf_dir, tmp_path):
+    snapshot.run_snapshot_source_tables(spark, sf_dir, str(tmp_path), num_partitions=4).collect()
+    files = spark.table("players").inputFiles()
+    ranges = sorted((r["lo"], r["hi"]) for r in (spark.read.parquet(f).agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first() for f in files))
+    assert len(ranges) >= 2
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
