@@ -44,30 +44,26 @@ def bucket_counts(latency: Column) -> list[Column]:
     ]
 
 
-def _grid(per_minute: DataFrame, key: str, step_us: int) -> DataFrame:
-    """Every step from the key's first to its last sample time, with a marker column."""
-    span = per_minute.groupBy(key).agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    return span.select(key, F.explode(F.sequence("lo", "hi", F.lit(step_us))).alias("m"), F.lit(True).alias("_grid"))
-
-
 def step_after(ts: str, step_us: int) -> Column:
     """The first multiple of ``step_us`` (epoch microseconds) strictly after ``ts``."""
     return (F.floor(epoch_micros(ts) / step_us) + 1) * step_us
 
 
-def _running(per_minute: DataFrame, key: str, measures: list[str], step_us: int = MINUTE_US) -> DataFrame:
-    """Cumulative sums of ``measures`` at every grid minute of each key, idle minutes included.
+def _running(per_step: DataFrame, key: str, measures: list[str], step_us: int = MINUTE_US) -> DataFrame:
+    """Cumulative sums of ``measures`` at every step of each key, idle steps included.
 
-    Grid rows and per-minute totals are unioned and summed with a range window,
-    so the only shuffle is the one that clusters each key's minutes.
+    Running totals are computed over the active steps only (one sort per key of
+    the steps that carry data); each active step then fills the idle steps up to
+    the next active one with a local explode, so idle steps are never shuffled
+    or sorted.
     """
-    grid = _grid(per_minute, key, step_us)
-    for m in measures:
-        grid = grid.withColumn(m, F.lit(0).cast(per_minute.schema[m].dataType))
-    events = per_minute.select(key, "m", F.lit(False).alias("_grid"), *measures)
-    upto = Window.partitionBy(key).orderBy("m").rangeBetween(Window.unboundedPreceding, 0)
-    both = grid.unionByName(events)
-    return both.select(key, "m", "_grid", *[F.sum(m).over(upto).alias(m) for m in measures]).filter("_grid").drop("_grid")
+    upto = Window.partitionBy(key).orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy(key).orderBy("m")
+    running = per_step.select(
+        key, "m", F.lead("m").over(ordered).alias("_next"), *[F.sum(m).over(upto).alias(m) for m in measures]
+    )
+    last_filled = F.coalesce(F.col("_next") - step_us, F.col("m"))
+    return running.select(key, F.explode(F.sequence("m", last_filled, F.lit(step_us))).alias("m"), *measures)
 
 
 def request_counter_samples(log: DataFrame, step_us: int = MINUTE_US) -> DataFrame:
