@@ -144,6 +144,26 @@ def histogram_quantile(q: float, buckets: Column) -> Column:
     return F.when(valid, F.when(top_bucket, finite_top).otherwise(inside))
 
 
+def quantile_from_counts(q: float, counts: list[Column], bounds: list[float] = BUCKET_BOUNDS) -> Column:
+    """As ``histogram_quantile`` for a fixed bucket set given as cumulative count columns.
+
+    A CASE chain over the buckets in bound order, so the whole computation stays
+    in generated code (no array functions).
+    """
+    total = counts[-1].cast("double")
+    rank = F.lit(q) * total
+    expr = None
+    for i, (bound, count) in enumerate(zip(bounds, counts)):
+        if i == len(bounds) - 1:
+            value = F.lit(bounds[-2])
+        else:
+            lower = F.lit(0.0) if i == 0 else F.lit(bounds[i - 1])
+            below = F.lit(0.0) if i == 0 else counts[i - 1].cast("double")
+            value = lower + (F.lit(bound) - lower) * (rank - below) / (count.cast("double") - below)
+        expr = F.when(count >= rank, value) if expr is None else expr.when(count >= rank, value)
+    return F.when(total > 0, expr)
+
+
 def quantile_rows(buckets: Column) -> Column:
     """(quantile, latency_seconds) structs for the dashboard quantiles."""
     return F.array(*[F.struct(F.lit(q).alias("quantile"), histogram_quantile(q, buckets).alias("latency_seconds")) for q in QUANTILES])
@@ -164,8 +184,9 @@ def latency_quantiles_from_log(log: DataFrame, window_minutes: int = WINDOW_MINU
         .groupBy("t")
         .agg(*[F.sum(f"b{i}").alias(f"b{i}") for i in range(n)])
     )
-    staged = windows.select("t", bucket_array([F.col(f"b{i}") for i in range(n)]).alias("bk"))
-    return staged.select(F.timestamp_micros("t").alias("eval_ts"), F.inline(quantile_rows(F.col("bk"))))
+    counts = [F.col(f"b{i}") for i in range(n)]
+    rows = F.array(*[F.struct(F.lit(q).alias("quantile"), quantile_from_counts(q, counts).alias("latency_seconds")) for q in QUANTILES])
+    return windows.select(F.timestamp_micros("t").alias("eval_ts"), F.inline(rows))
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:

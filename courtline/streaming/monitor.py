@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline import tables
-from courtline.operators.monitor import BUCKET_BOUNDS, WINDOW_SECONDS, bucket_array, bucket_counts, histogram_quantile
+from courtline.operators.monitor import BUCKET_BOUNDS, WINDOW_SECONDS, bucket_counts, quantile_from_counts
 from courtline.sources.parquet import stream_path
 from courtline.streaming.batches import BATCH, BatchTable, run_available, stream_home
 
@@ -51,15 +51,15 @@ def start_monitor_stream(spark: SparkSession, log_path: str, home: str, lateness
 def current_windows(updates: DataFrame) -> DataFrame:
     """Latest value of every window, with rates and interpolated p50 / p95 latency."""
     latest = updates.groupBy("window_start").agg(F.max_by(F.struct(*UPDATES.fieldNames()[1:]), BATCH).alias("v")).select("window_start", "v.*")
-    staged = latest.select("*", bucket_array([F.col(f"b{i}") for i in range(N_BUCKETS)]).alias("bk"))
-    return staged.select(
+    counts = [F.col(f"b{i}") for i in range(N_BUCKETS)]
+    return latest.select(
         "window_start",
         "window_end",
         "request_count",
         (F.col("request_count") / WINDOW_SECONDS).alias("request_rate"),
         (F.col("error_count") / WINDOW_SECONDS).alias("error_rate"),
-        histogram_quantile(0.5, F.col("bk")).alias("p50_latency"),
-        histogram_quantile(0.95, F.col("bk")).alias("p95_latency"),
+        quantile_from_counts(0.5, counts).alias("p50_latency"),
+        quantile_from_counts(0.95, counts).alias("p95_latency"),
     )
 
 
