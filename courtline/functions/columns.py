@@ -46,11 +46,6 @@ MINUTE_US = 60_000_000
 DAY_US = 86_400 * 1_000_000
 
 
-def minute_after(ts: str | Column) -> Column:
-    """The first whole UTC minute strictly after ``ts``, in epoch microseconds."""
-    return (F.floor(epoch_micros(ts) / MINUTE_US) + 1) * MINUTE_US
-
-
 def minute_at_or_after(ts: str | Column) -> Column:
     """The first whole UTC minute at or after ``ts``, in epoch microseconds."""
     return F.ceil(epoch_micros(ts) / MINUTE_US) * MINUTE_US

@@ -169,10 +169,6 @@ def quantile_rows(buckets: Column) -> Column:
     return F.array(*[F.struct(F.lit(q).alias("quantile"), histogram_quantile(q, buckets).alias("latency_seconds")) for q in QUANTILES])
 
 
-def bucket_array(counts: list[Column]) -> Column:
-    return F.array(*[F.struct(F.lit(b).alias("bound"), c.cast("double").alias("value")) for b, c in zip(BUCKET_BOUNDS, counts)])
-
-
 def latency_quantiles_from_log(log: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """p50 and p95 latency over (t - span, t] for every minute t, from bucket counts over all instances."""
     n = len(BUCKET_BOUNDS)

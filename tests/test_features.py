@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import Row
 
 from courtline.operators import features as F
 from courtline.plans import features as jobs
