@@ -17,10 +17,15 @@ from courtline.session import warehouse_dir
 
 
 class SnapshotStore:
+    """Catalog tables are addressed by qualified name, so a session's temporary views never shadow them."""
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = warehouse_dir(spark, root)
 
+    def qualified(self, name: str) -> str:
+        return f"spark_catalog.`{self.spark.catalog.currentDatabase()}`.`{name}`"
+
     def new_location(self, name: str) -> str:
         stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
         return f"{self.root}/{name}/snapshot-{stamp}-{uuid.uuid4().hex[:12]}"
@@ -38,17 +43,18 @@ class SnapshotStore:
     def point(self, name: str, location: str) -> None:
         """Make catalog table ``name`` read ``location``."""
         spark = self.spark
+        table = self.qualified(name)
         published = spark.read.parquet(location)
-        if spark.catalog.tableExists(name):
-            if spark.table(name).schema.simpleString() == published.schema.simpleString():
-                spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-                spark.catalog.refreshTable(name)
+        if self.exists(name):
+            if spark.table(table).schema.simpleString() == published.schema.simpleString():
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+                spark.catalog.refreshTable(table)
                 return
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+            spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(name)
+        return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name)
+        return self.spark.catalog.tableExists(self.qualified(name))

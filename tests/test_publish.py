@@ -79,3 +79,12 @@ def test_snapshot_files_cover_id_ranges(spark, sf_dir, tmp_path):
     ranges = sorted((r["lo"], r["hi"]) for r in (spark.read.parquet(f).agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first() for f in files))
     assert len(ranges) >= 2
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_store_ignores_temporary_views(spark, sf_dir, tmp_path):
+    snapshot.run_source_query_scan(spark, sf_dir, "SELECT COUNT(*) AS n FROM teams").collect()
+    published = snapshot.run_snapshot_source_tables(spark, sf_dir, str(tmp_path))
+    assert {r.table_name for r in published.collect()} == {"conferences", "teams", "players", "player_season_stats"}
+    assert SnapshotStore(spark, str(tmp_path)).read("teams").count() == spark.read.parquet(f"{sf_dir}/teams.parquet").count()
+    for name in ["conferences", "teams", "players", "player_season_stats"]:
+        spark.catalog.dropTempView(name)
