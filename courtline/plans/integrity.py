@@ -48,11 +48,11 @@ def run_delete_teams_cascade(spark: SparkSession, source_dir: str, team_ids: Dat
     """Delete ``team_ids`` with their players and stats; publish the three tables; return removed rows."""
     src = _sources(spark, source_dir)
     removed = D.cascade_from_teams(src["teams"], src["players"], src["player_season_stats"], team_ids)
-    removed_ids = D.removed_rows(removed).cache()
     store = SnapshotStore(spark, store_root)
+    report = store.publish(D.removed_rows(removed), "deleted_rows")
     for name in ["teams", "players", "player_season_stats"]:
         store.publish(D.remaining(src[name], removed[name]), name)
-    return removed_ids
+    return report
 
 
 def run_delete_conferences_restrict(
@@ -60,8 +60,9 @@ def run_delete_conferences_restrict(
 ) -> DataFrame:
     """Delete the requested conferences that have no teams; publish conferences; return each outcome."""
     src = _sources(spark, source_dir)
-    outcomes = D.restrict_conference_deletes(src["conferences"], src["teams"], conference_ids).cache()
+    store = SnapshotStore(spark, store_root)
+    outcomes = store.publish(D.restrict_conference_deletes(src["conferences"], src["teams"], conference_ids), "conference_delete_outcomes")
     deleted = outcomes.filter("outcome = 'deleted'").select("conference_id")
     kept = src["conferences"].join(deleted, src["conferences"]["id"] == deleted["conference_id"], "left_anti")
-    SnapshotStore(spark, store_root).publish(kept, "conferences")
+    store.publish(kept, "conferences")
     return outcomes
