@@ -18,9 +18,8 @@ from courtline.functions.columns import MINUTE_US, epoch_micros, minute_at_or_af
 WINDOW_SECONDS = 300
 WINDOW_MINUTES = WINDOW_SECONDS // 60
 
-# Default latency bucket bounds of the scoring service (seconds), with the label
-# each bound carries in scraped samples; the last bucket is unbounded.
-BUCKET_LABELS = ["0.005", "0.01", "0.025", "0.05", "0.075", "0.1", "0.25", "0.5", "0.75", "1.0", "2.5", "5.0", "7.5", "10.0", "+Inf"]
+# Default latency bucket bounds of the scoring service (seconds); the last bucket
+# is unbounded. Scraped samples label each bucket as ``bucket_label`` renders it.
 BUCKET_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, float("inf")]
 
 REQUESTS_METRIC = "team_win_prediction_requests_total"
@@ -36,11 +35,16 @@ def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:
     return log.select("request_id", *columns).distinct()
 
 
-def bucket_counts(latency: Column) -> list[Column]:
+def bucket_label(bound: float) -> str:
+    """The ``le`` label of a bucket bound, as scraped samples carry it ('0.005', '1.0', '+Inf')."""
+    return "+Inf" if bound == float("inf") else repr(float(bound))
+
+
+def bucket_counts(latency: Column, bounds: list[float] = BUCKET_BOUNDS) -> list[Column]:
     """One count per bucket of rows with latency <= bound (all rows for the unbounded bucket)."""
     return [
         (F.count(F.lit(1)) if b == float("inf") else F.count_if(latency <= F.lit(b))).alias(f"b{i}")
-        for i, b in enumerate(BUCKET_BOUNDS)
+        for i, b in enumerate(bounds)
     ]
 
 
@@ -77,16 +81,20 @@ def request_counter_samples(log: DataFrame, step_us: int = MINUTE_US) -> DataFra
     return out.select("instance", F.timestamp_micros("m").alias("sample_ts"), "requests_total", "errors_total")
 
 
-def latency_histogram_samples(log: DataFrame, step_us: int = MINUTE_US) -> DataFrame:
-    """Per instance, sample time t and bucket: cumulative count with latency <= bound, and latency sum."""
-    buckets = [f"b{i}" for i in range(len(BUCKET_BOUNDS))]
+def latency_histogram_samples(log: DataFrame, step_us: int = MINUTE_US, bounds: list[float] = BUCKET_BOUNDS) -> DataFrame:
+    """Per instance, sample time t and bucket: cumulative count with latency <= bound, and latency sum.
+
+    ``bounds`` are increasing and end with infinity (the unbounded bucket).
+    """
+    buckets = [f"b{i}" for i in range(len(bounds))]
     per_minute = (
         distinct_requests(log, "instance", "ts", "latency_seconds")
         .groupBy("instance", step_after("ts", step_us).alias("m"))
-        .agg(*bucket_counts(F.col("latency_seconds")), F.sum("latency_seconds").alias("latency_sum"))
+        .agg(*bucket_counts(F.col("latency_seconds"), bounds), F.sum("latency_seconds").alias("latency_sum"))
     )
     out = _running(per_minute, "instance", [*buckets, "latency_sum"], step_us)
-    rows = F.array(*[F.struct(F.lit(label).alias("le"), F.col(b).alias("bucket_count")) for label, b in zip(BUCKET_LABELS, buckets)])
+    labels = [bucket_label(b) for b in bounds]
+    rows = F.array(*[F.struct(F.lit(label).alias("le"), F.col(b).alias("bucket_count")) for label, b in zip(labels, buckets)])
     return out.select(
         "instance", F.timestamp_micros("m").alias("sample_ts"), F.inline(rows), "latency_sum"
     ).select("instance", "sample_ts", "le", "bucket_count", "latency_sum")
@@ -164,16 +172,18 @@ def quantile_from_counts(q: float, counts: list[Column], bounds: list[float] = B
     return F.when(total > 0, expr)
 
 
-def quantile_rows(buckets: Column) -> Column:
-    """(quantile, latency_seconds) structs for the dashboard quantiles."""
-    return F.array(*[F.struct(F.lit(q).alias("quantile"), histogram_quantile(q, buckets).alias("latency_seconds")) for q in QUANTILES])
+def quantile_rows(buckets: Column, quantiles: list[float] = QUANTILES) -> Column:
+    """(quantile, latency_seconds) structs for the requested quantiles."""
+    return F.array(*[F.struct(F.lit(q).alias("quantile"), histogram_quantile(q, buckets).alias("latency_seconds")) for q in quantiles])
 
 
-def latency_quantiles_from_log(log: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """p50 and p95 latency over (t - span, t] for every minute t, from bucket counts over all instances."""
-    n = len(BUCKET_BOUNDS)
+def latency_quantiles_from_log(
+    log: DataFrame, window_minutes: int = WINDOW_MINUTES, quantiles: list[float] = QUANTILES, bounds: list[float] = BUCKET_BOUNDS
+) -> DataFrame:
+    """Latency quantiles (p50, p95 by default) over (t - span, t] for every minute t, from bucket counts over all instances."""
+    n = len(bounds)
     per_minute = distinct_requests(log, "ts", "latency_seconds").groupBy(minute_at_or_after("ts").alias("m")).agg(
-        *bucket_counts(F.col("latency_seconds"))
+        *bucket_counts(F.col("latency_seconds"), bounds)
     )
     windows = (
         per_minute.select(_trailing_minutes(F.col("m"), window_minutes).alias("t"), *[f"b{i}" for i in range(n)])
@@ -181,7 +191,7 @@ def latency_quantiles_from_log(log: DataFrame, window_minutes: int = WINDOW_MINU
         .agg(*[F.sum(f"b{i}").alias(f"b{i}") for i in range(n)])
     )
     counts = [F.col(f"b{i}") for i in range(n)]
-    rows = F.array(*[F.struct(F.lit(q).alias("quantile"), quantile_from_counts(q, counts).alias("latency_seconds")) for q in QUANTILES])
+    rows = F.array(*[F.struct(F.lit(q).alias("quantile"), quantile_from_counts(q, counts, bounds).alias("latency_seconds")) for q in quantiles])
     return windows.select(F.timestamp_micros("t").alias("eval_ts"), F.inline(rows))
 
 
@@ -261,8 +271,8 @@ def le_bound(le: Column) -> Column:
     return F.when(le == "+Inf", F.lit(float("inf"))).otherwise(le.cast("double"))
 
 
-def latency_quantiles(samples: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """p50 and p95 per minute from bucket rates summed over instances, made monotone in le."""
+def latency_quantiles(samples: DataFrame, window_minutes: int = WINDOW_MINUTES, quantiles: list[float] = QUANTILES) -> DataFrame:
+    """Latency quantiles (p50, p95 by default) per minute from bucket rates summed over instances, made monotone in le."""
     series = distinct_samples(samples.filter(F.col("metric") == BUCKET_METRIC)).withColumn("bound", le_bound(F.col("le")))
     rates = windowed_increase(series, ["instance", "bound"], window_minutes)
     per_le = rates.groupBy("t", "bound").agg(F.sum("rate").alias("value"))
@@ -272,7 +282,7 @@ def latency_quantiles(samples: DataFrame, window_minutes: int = WINDOW_MINUTES)
         raw, lambda b, i: F.struct(b["bound"].alias("bound"), F.array_max(F.slice(raw, 1, i + 1)["value"]).alias("value"))
     )
     staged = per_t.select("t", monotone.alias("bk"))
-    return staged.select(F.timestamp_micros("t").alias("eval_ts"), F.inline(quantile_rows(F.col("bk"))))
+    return staged.select(F.timestamp_micros("t").alias("eval_ts"), F.inline(quantile_rows(F.col("bk"), quantiles)))
 
 
 def previous_in_series(df: DataFrame, keys: list[str], time_us: str, value: str, bucket_us: int = 86_400_000_000) -> DataFrame:

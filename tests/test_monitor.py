@@ -154,3 +154,14 @@ def test_longer_window_and_step_match_brute_force(spark):
         t = (r.sample_ts - at(timedelta(0))).total_seconds()
         assert t % 300 == 0
         assert r.requests_total == sum(1 for _, s, inst, _, _ in rows if inst == r.instance and s < t)
+
+
+def test_custom_bounds_and_quantiles(spark):
+    log = _log(spark, [(1, 10, "a", False, 0.004), (2, 20, "a", False, 0.02), (3, 30, "b", True, 0.02), (4, 40, "b", False, 0.3)])
+    bounds = [0.01, 0.1, 1.0, float("inf")]
+    got = {(r.eval_ts, r.quantile): r.latency_seconds for r in M.latency_quantiles_from_log(log, quantiles=[0.25, 0.75], bounds=bounds).collect()}
+    t = at(timedelta(minutes=1))
+    # cumulative counts 1, 3, 4, 4: rank 1 falls in the first bucket, rank 3 at the top of the second
+    assert got[(t, 0.25)] == pytest.approx(0.01) and got[(t, 0.75)] == pytest.approx(0.1)
+    labels = {r.le for r in M.latency_histogram_samples(log, bounds=bounds).collect()}
+    assert labels == {"0.01", "0.1", "1.0", "+Inf"}
