@@ -109,8 +109,10 @@ DECLARED_JOBS: list[tuple[str, Callable[[DataFrame], DataFrame], str]] = [
 ]
 
 
-def _counts(spark: SparkSession, published: dict[str, DataFrame]) -> DataFrame:
-    rows = [(name, df.count()) for name, df in published.items()]
+def _counts(spark: SparkSession, published: dict[str, DataFrame], parallelism: int = 4) -> DataFrame:
+    """Row count of each published table (counted concurrently; Parquet counts read only file footers)."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(lambda item: (item[0], item[1].count()), published.items()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
