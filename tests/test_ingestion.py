@@ -141,3 +141,23 @@ def test_generated_stats_obey_source_rules(spark, sf_dir):
     assert gen.exceptAll(same).count() == 0
     other = generate_season_stats(players, 7)
     assert gen.exceptAll(other).count() > 0
+
+
+def test_integer_field_forms(spark):
+    base = {"player_name": "Bo", "team_id": 10}
+    # Made-up player change bodies for the test, one per integer form.
+    forms = {
+        1: ({"height_inches": 70}, 70),
+        2: ({"height_inches": 70.0}, 70),
+        3: ({"height_inches": " -7 "}, -7),
+        4: ({"height_inches": "70.0"}, None),
+        5: ({"height_inches": 70.5}, None),
+        6: ({"height_inches": 3000000000}, None),
+        7: ({"height_inches": 1e300}, None),
+        8: ({"height_inches": True}, None),
+    }
+    rows = [(seq, "players", {**base, **body}) for seq, (body, _) in forms.items()]
+    parsed = {r.seq: r for r in C.parse_changes(_changes(spark, rows)).collect()}
+    for seq, (_, expected) in forms.items():
+        assert parsed[seq].height_inches == expected, seq
+        assert parsed[seq].parsed == (expected is not None), seq
