@@ -113,3 +113,25 @@ def test_training_job_names_all_missing_columns(spark, sf_dir):
     versions = spark.createDataFrame([], tables.MODEL_VERSIONS)
     with pytest.raises(ValueError, match="avg_height_inches"):
         jobs.train_model(spark, training, versions, datetime(2027, 1, 1, tzinfo=timezone.utc))
+
+
+def test_scoring_fails_on_missing_feature_or_version(spark, sf_dir):
+    from courtline.sources.registry import load_model
+
+    versions = spark.read.parquet(f"{sf_dir}/model_versions.parquet")
+    model = load_model(versions)
+    assert model.version == 3
+    rows = jobs.training_dataset(spark, sf_dir).drop("player_count")
+    with pytest.raises(ValueError, match="player_count"):
+        jobs.score(rows, model)
+    with pytest.raises(ValueError):
+        load_model(versions, version=99)
+    with pytest.raises(ValueError):
+        load_model(versions, model_name="no_such_model")
+
+
+@pytest.mark.parametrize("n,test", [(1, 1), (2, 1), (5, 1), (10, 2), (11, 3)])
+def test_split_size_is_ceiling(spark, n, test):
+    rows = spark.range(1, n + 1).withColumnRenamed("id", "team_id")
+    got = M.train_test_split(rows).filter("split = 'test'").count()
+    assert got == test == math.ceil(0.2 * n)
