@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every courtline job relies on: adaptive execution (runtime join
 # choice, partition coalescing and skew splitting), UTC as the session zone,
@@ -47,3 +50,26 @@ def warehouse_dir(spark: SparkSession, explicit: str | None = None) -> str:
     if explicit:
         return explicit.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path, for one table of one run, in the shared checkpoint folder.
+
+    Only a local session, whose tasks all run on this machine, may leave
+    ``spark.checkpoint.dir`` unset; it then gets a fresh temporary folder.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.master.startswith("local["):
+        return f"{tempfile.mkdtemp(prefix='run-')}/{name}"
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_through(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, which cuts its lineage.
+
+    Later steps then read it instead of computing it again, also after executors
+    are lost.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
