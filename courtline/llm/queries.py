@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm import packing, tokens
+from courtline.llm import packing, ppm, tokens
 from courtline.sources.parquet import read_table
 
 
@@ -26,3 +26,8 @@ def run_token_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Concatenate all documents' tokens and cut them into sequences of 2,048; one row per piece of a document."""
     return packing.pack_documents(read_table(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1)
+
+
+def run_language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a byte model and a word baseline learnt from six sevenths of them."""
+    return ppm.score_documents(read_table(spark, source_dir, "documents"), held_out="crc32(cast(doc_id AS string)) % 7 = 2")
