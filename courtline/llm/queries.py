@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm import packing, ppm, tokens
+from courtline.llm import line_dedup, mixing, packing, ppm, tokens
 from courtline.sources.parquet import read_table
 
 
@@ -31,3 +31,14 @@ def run_packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document with a byte model and a word baseline learnt from six sevenths of them."""
     return ppm.score_documents(read_table(spark, source_dir, "documents"), held_out="crc32(cast(doc_id AS string)) % 7 = 2")
+
+
+def run_mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mix all sources by the square root of their size: every copy of a document, in training order."""
+    docs = read_table(spark, source_dir, "documents")
+    return mixing.mix_sources(docs, mixing.repetition_rates(docs))
+
+
+def run_documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the passages that earlier documents have too."""
+    return line_dedup.remove_repeated_passages(read_table(spark, source_dir, "documents"))
