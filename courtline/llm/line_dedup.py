@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.key_filter import key_filter, may_contain
 from courtline.llm.text_bytes import mix, range_hashes, text_slices
 from courtline.session import write_through
 
-#: Bits of the table that tells which chunk hashes may repeat. Its size is fixed; a fuller table lets more rows through.
-TABLE_BITS = 26
 #: Bytes around a chunk in which a match may grow. Longer matches have more chunks.
 MARGIN = 240
 #: A chunk of fewer bytes isn't looked up.
@@ -59,8 +58,8 @@ def find_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[first], ends[final], range_hashes(lines, first, final + 1)
 
 
-def _repeated_table(docs: DataFrame) -> np.ndarray:
-    """A bit for each slot of chunk hashes, set where a hash occurs twice or more."""
+def _repeated_hashes(docs: DataFrame) -> DataFrame:
+    """The chunk hashes that occur twice or more."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,28 +67,19 @@ def _repeated_table(docs: DataFrame) -> np.ndarray:
                 found, counts = np.unique(find_chunks(data, offsets)[2].view(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["hash", "n"])
 
-    slot = F.col("hash").bitwiseAND((1 << TABLE_BITS) - 1)
-    words = (
-        docs.select("text").mapInArrow(hashes, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
-        .groupBy(F.shiftright(slot, 6).alias("word"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, cast(hash & 63 AS int)))").alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
+    counts = docs.select("text").mapInArrow(hashes, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    return counts.where("n > 1").select("hash")
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """All occurrences of the chunks that may repeat, with their bytes and those around them."""
-    table = docs.sparkSession.sparkContext.broadcast(_repeated_table(docs))
+    table = docs.sparkSession.sparkContext.broadcast(key_filter(_repeated_hashes(docs)))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 starts, ends, hashes = find_chunks(data, offsets)
-                slots = hashes & np.uint64((1 << TABLE_BITS) - 1)
-                may = np.flatnonzero(table.value[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1))
+                may = may_contain(table.value, hashes)
                 starts, ends, hashes = starts[may], ends[may], hashes[may]
                 doc = np.searchsorted(offsets, starts, "right") - 1
                 low, high = np.maximum(offsets[doc], starts - MARGIN), np.minimum(offsets[doc + 1], ends + MARGIN)

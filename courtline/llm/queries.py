@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm import line_dedup, mixing, packing, ppm, tokens
+from courtline.llm import line_dedup, mixing, near_dup, packing, ppm, tokens
 from courtline.sources.parquet import read_table
 
 
@@ -42,3 +42,8 @@ def run_mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the passages that earlier documents have too."""
     return line_dedup.remove_repeated_passages(read_table(spark, source_dir, "documents"))
+
+
+def run_near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return near_dup.near_duplicate_classes(read_table(spark, source_dir, "documents"))
