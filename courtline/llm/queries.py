@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtline.llm import line_dedup, mixing, near_dup, packing, ppm, tokens
+from courtline.llm import language, line_dedup, mixing, near_dup, packing, ppm, quality, tokens
+from courtline.session import write_through
 from courtline.sources.parquet import read_table
 
 
@@ -47,3 +49,22 @@ def run_documents_without_repeated_passages(spark: SparkSession, source_dir: str
 def run_near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_dup.near_duplicate_classes(read_table(spark, source_dir, "documents"))
+
+
+def run_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document's quality after learning from the labels of four fifths of them."""
+    held_out = F.expr("crc32(cast(doc_id AS string)) % 5 = 0")
+    measured = write_through(quality.document_statistics(read_table(spark, source_dir, "documents")), "document-statistics")
+    labels = read_table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality_model(measured.where(~held_out).join(labels, "doc_id"))
+    scored = quality.score_quality(measured, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def run_document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every document's language after learning from a sample of three quarters of them."""
+    held_out = F.expr("coalesce(crc32(cast(doc_id AS string)) % 4 = 2, false)")
+    docs = read_table(spark, source_dir, "documents")
+    model = language.train_language_model(docs.where(~held_out))
+    found = language.predict_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
