@@ -162,7 +162,7 @@ def _linked(pairs: DataFrame, features: DataFrame, similarity: float) -> DataFra
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Put each document into the class of its near-duplicates: doc_id, class_id, class_size and is_first.
+    """Put each document into the class of its near-duplicates: doc_id, class_id, class_size, is_first, text_key.
 
     Documents are in one class if a chain of pairs of at least ``similarity`` joins them. ``class_id`` is the smallest doc_id
     of the class, and the document with it, one of them if there are more, has ``is_first``. Equal texts are in one class, and so are
@@ -184,7 +184,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         links = found if links is None else links.union(found)
         places = write_through(led.join(found, ["a", "b"], "left_anti").select(F.col("a").alias("text_key"), "bucket", "standing"), "buckets")
     classes = connected_components(links)
-    labelled = signed.join(classes, signed["text_key"] == classes["node"], "left").select("doc_id", F.coalesce("component", "text_key").alias("label"), F.monotonically_increasing_id().alias("row"))
+    labelled = signed.join(classes, signed["text_key"] == classes["node"], "left").select("doc_id", "text_key", F.coalesce("component", "text_key").alias("label"), F.monotonically_increasing_id().alias("row"))
     labelled = write_through(labelled, "document-classes")
     first = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first_row"))
-    return labelled.join(first, "label").select("doc_id", "class_id", "class_size", (F.col("row") == F.col("first_row")).alias("is_first"))
+    return labelled.join(first, "label").select("doc_id", "class_id", "class_size", (F.col("row") == F.col("first_row")).alias("is_first"), "text_key")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The first document of each class of near-duplicates, with all its columns."""
+    firsts = near_duplicate_classes(docs, similarity).where("is_first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    keyed = docs.withColumns({"_id": F.col("doc_id").cast("bigint"), "_key": F.xxhash64(F.coalesce("text", F.lit("")))})
+    kept = keyed.join(firsts, keyed["_id"].eqNullSafe(firsts["_id"]) & (keyed["_key"] == firsts["_key"]), "left_semi")
+    return kept.dropDuplicates(["_id", "_key"]).drop("_id", "_key")

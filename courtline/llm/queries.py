@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import language, line_dedup, mixing, near_dup, packing, ppm, quality, tokens
+from courtline.llm import graph_index, language, line_dedup, mixing, near_dup, packing, ppm, quality, threshold_topk, tokens
 from courtline.session import write_through
 from courtline.sources.parquet import read_table
 
@@ -68,3 +68,15 @@ def run_document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language.train_language_model(docs.where(~held_out))
     found = language.predict_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def run_nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 nearest embeddings found for every hundredth one."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return graph_index.search_index(graph_index.build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def run_highest_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 embeddings with the highest integer inner products for every fiftieth one."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return threshold_topk.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
