@@ -21,7 +21,7 @@ from courtline.llm.text_bytes import mix, range_hashes, text_slices
 from courtline.session import write_through
 
 #: Bytes around a chunk in which a match may grow. Longer matches have more chunks.
-MARGIN = 240
+MARGIN = 120
 #: A chunk of fewer bytes isn't looked up.
 LEAST_CHUNK = 40
 #: A shorter match stays where it is: short phrases repeat by chance.
@@ -135,6 +135,16 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
         .mapInArrow(grow, "doc_key bigint, start bigint, end bigint")
         .groupBy("doc_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
     )
+    cuts = write_through(cuts, "passage-cuts")
+    # Only documents that may have a match are shuffled to meet it.
+    matched = docs.sparkSession.sparkContext.broadcast(key_filter(cuts.select("doc_key")))
+
+    def having(match: bool) -> DataFrame:
+        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_contain(matched.value, batch["doc_key"].to_numpy()) == match))
+
+        return docs.mapInArrow(select, docs.schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,9 +153,10 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
             columns |= {"text": pa.array([k[0] for k in kept], pa.string()), "removed_passages": pa.array([k[1] for k in kept], pa.int32()), "removed_bytes": pa.array([k[2] for k in kept], pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    joined = docs.join(cuts, "doc_key", "left").drop("doc_key")
-    schema = joined.drop("_cuts").withColumns({"removed_passages": F.lit(0), "removed_bytes": F.lit(0).cast("bigint")}).schema
-    return joined.mapInArrow(cut, schema)
+    none = {"removed_passages": F.lit(0), "removed_bytes": F.lit(0).cast("bigint")}
+    untouched = having(False).drop("doc_key").withColumns(none)
+    joined = having(True).join(cuts, "doc_key", "left").drop("doc_key")
+    return untouched.unionByName(joined.mapInArrow(cut, untouched.schema))
 
 
 def _cut(text: str | None, cuts: list[dict] | None, least_words: int) -> tuple[str | None, int, int]:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once. Working arrays take some tens of bytes for each.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
