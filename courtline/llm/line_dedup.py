@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,32 @@ _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _STOP = np.isin(np.arange(256), list(b".!?"))
 
 
-def find_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of all chunks of the texts that lie in ``data`` at ``offsets``."""
+class Chunks(NamedTuple):
+    """Chunks of some texts: bytes, hash, and lines from ``first`` to ``last``. ``main`` marks those of the first rule."""
+
+    start: np.ndarray
+    end: np.ndarray
+    hash: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    main: np.ndarray
+
+    def where(self, kept: np.ndarray) -> Chunks:
+        return Chunks(*(x[kept] for x in self))
+
+    def without_covered(self) -> Chunks:
+        """Leave out chunks of the second rule whose lines all lie in chunks of the first."""
+        steps = np.zeros(self.last.max(initial=-1) + 2, np.int64)
+        np.add.at(steps, self.first[self.main], 1)
+        np.add.at(steps, self.last[self.main] + 1, -1)
+        covered = np.append(0, np.cumsum(np.cumsum(steps) > 0))
+        return self.where(self.main | (covered[self.last + 1] - covered[self.first] <= self.last - self.first))
+
+
+def find_chunks(data: np.ndarray, offsets: np.ndarray) -> Chunks:
+    """All chunks of the texts that lie in ``data`` at ``offsets``."""
     if not len(data):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return Chunks(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.int64, np.int64, bool)))
     opens = np.zeros(len(data) + 1, bool)
     opens[1:-1] = data[:-1] == 0x0A
     opens[2:-1] |= _STOP[data[:-2]] & _SPACE[data[1:-1]]
@@ -49,13 +72,15 @@ def find_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     with np.errstate(over="ignore"):
         rolling = mix(before * np.uint64(31) + lines)
     found = []
-    for rule in (np.uint64(1), np.uint64(2)):
-        closes = np.flatnonzero(last | (rolling & rule == 0))
-        found.append(np.stack([np.append(0, closes[:-1] + 1), closes]))
-    first, final = np.unique(np.concatenate(found, 1), axis=1).astype(np.int64)
-    long = ends[final] - starts[first] >= LEAST_CHUNK
-    first, final = first[long], final[long]
-    return starts[first], ends[final], range_hashes(lines, first, final + 1)
+    for rule in (1, 2):
+        closes = np.flatnonzero(last | (rolling & np.uint64(rule) == 0))
+        found.append(np.stack([np.append(0, closes[:-1] + 1), closes, np.full(len(closes), rule)]))
+    first, final, rule = np.concatenate(found, 1)
+    # A chunk that both rules give counts once.
+    _, once = np.unique(first * len(lines) + final, return_index=True)
+    once = once[ends[final[once]] - starts[first[once]] >= LEAST_CHUNK]
+    first, final = first[once], final[once]
+    return Chunks(starts[first], ends[final], range_hashes(lines, first, final + 1), first, final, rule[once] == 1)
 
 
 def _repeated_hashes(docs: DataFrame) -> DataFrame:
@@ -64,7 +89,7 @@ def _repeated_hashes(docs: DataFrame) -> DataFrame:
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_slices(batch):
-                found, counts = np.unique(find_chunks(data, offsets)[2].view(np.int64), return_counts=True)
+                found, counts = np.unique(find_chunks(data, offsets).hash.view(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["hash", "n"])
 
     counts = docs.select("text").mapInArrow(hashes, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -78,9 +103,8 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
-                starts, ends, hashes = find_chunks(data, offsets)
-                may = may_contain(table.value, hashes)
-                starts, ends, hashes = starts[may], ends[may], hashes[may]
+                chunks = find_chunks(data, offsets)
+                starts, ends, hashes, *_ = chunks.where(may_contain(table.value, chunks.hash)).without_covered()
                 doc = np.searchsorted(offsets, starts, "right") - 1
                 low, high = np.maximum(offsets[doc], starts - MARGIN), np.minimum(offsets[doc + 1], ends + MARGIN)
                 raw = data.tobytes()
@@ -128,12 +152,14 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
             starts, sizes = batch["start"].to_numpy(), np.array([len(x.as_py()) for x in batch["chunk"]], np.int64)
             grown = [_grown(*x) for x in zip(*(batch[c].to_pylist() for c in ("before", "after", "first_before", "first_after")), strict=True)]
             left, right = np.array(grown, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([batch["doc_key"], pa.array(starts - left), pa.array(starts + sizes + right)], ["doc_key", "start", "end"])
+            words = [len(b[len(b) - m :].split()) + len(c.split()) + len(a[:n].split()) for b, c, a, (m, n) in zip(*(batch[x].to_pylist() for x in ("before", "chunk", "after")), grown, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_key"], pa.array(starts - left), pa.array(starts + sizes + right), pa.array(words, pa.int64())], ["doc_key", "start", "end", "words"])
 
     cuts = (
         later.select("doc_key", "start", "before", "chunk", "after", F.col("text.before").alias("first_before"), F.col("text.after").alias("first_after"))
-        .mapInArrow(grow, "doc_key bigint, start bigint, end bigint")
-        .groupBy("doc_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
+        .mapInArrow(grow, "doc_key bigint, start bigint, end bigint, words bigint")
+        .groupBy("doc_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cuts"), F.sum("words").alias("words"))
+        .where(F.col("words") >= least_words).drop("words")
     )
     cuts = write_through(cuts, "passage-cuts")
     # Only documents that may have a match are shuffled to meet it.
