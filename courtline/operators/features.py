@@ -281,7 +281,7 @@ def team_win_percentage(teams: DataFrame) -> DataFrame:
         "conference_id",
         "regular_season_wins",
         "regular_season_losses",
-        nonzero_ratio("regular_season_wins", c("regular_season_wins") + c("regular_season_losses")).alias(
+        nonzero_ratio("regular_season_wins", c("regular_season_wins").cast("bigint") + c("regular_season_losses")).alias(
             "win_percentage"
         ),
     )

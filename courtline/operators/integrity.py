@@ -23,7 +23,7 @@ def value_rules(table: str) -> list[tuple[str, Column]]:
         return [
             ("negative:regular_season_wins", c("regular_season_wins") < 0),
             ("negative:regular_season_losses", c("regular_season_losses") < 0),
-            ("no_games", (c("regular_season_wins") + c("regular_season_losses")) == 0),
+            ("no_games", (c("regular_season_wins").cast("bigint") + c("regular_season_losses")) == 0),
         ]
     if table == "players":
         return [("height_not_positive", c("height_inches") <= 0)]

@@ -19,9 +19,9 @@ from courtline.tables import MODEL_FEATURES, TARGET
 HASH_BUCKETS = 1 << 16
 
 
-def complete_rows(training: DataFrame, features: list[str] = MODEL_FEATURES, target: str = TARGET, key: str = "team_id") -> DataFrame:
-    """Key, features as doubles and the target; rows missing (NULL or NaN) any of them are dropped."""
-    cols = [F.col(key), *[F.col(f).cast("double").alias(f) for f in features], F.col(target)]
+def complete_rows(training: DataFrame, features: list[str] = MODEL_FEATURES, target: str = TARGET, key: str = "team_id", carried: tuple[str, ...] = ()) -> DataFrame:
+    """Key, ``carried`` columns, features as doubles and the target; rows missing (NULL or NaN) any of them are dropped."""
+    cols = [F.col(key), *carried, *[F.col(f).cast("double").alias(f) for f in features], F.col(target)]
     return training.select(*cols).dropna(subset=[*features, target])
 
 
@@ -119,7 +119,7 @@ def min_norm_solve(cov: np.ndarray, cxy: np.ndarray, means: np.ndarray, n: int,
 def linear_prediction(intercept: float, coefficients: list[float], features: list[str]) -> Column:
     """intercept + sum(coefficient x feature column), bound by column name; NULL if a feature is NULL."""
     expr = F.lit(float(intercept))
-    for name, coef in zip(features, coefficients):
+    for name, coef in zip(features, coefficients, strict=True):
         expr = expr + F.lit(float(coef)) * F.col(name).cast("double")
     return expr
 

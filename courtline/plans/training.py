@@ -39,7 +39,9 @@ def coefficient_rows(spark: SparkSession, intercept: float, coefficients: list[f
 
 def run_fit_win_count_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares coefficients on every complete training row, one row per term."""
-    intercept, coefficients, _ = M.fit_least_squares(complete_training_rows(spark, source_dir))
+    rows = complete_training_rows(spark, source_dir).persist()  # one row per team, read by both passes of the fit
+    intercept, coefficients, _ = M.fit_least_squares(rows)
+    rows.unpersist()
     return coefficient_rows(spark, intercept, coefficients, tables.MODEL_FEATURES)
 
 
@@ -87,7 +89,7 @@ def run_score_training_dataset(
 def run_residuals_by_conference(spark: SparkSession, source_dir: str, model_name: str = tables.MODEL_NAME, version: int | None = None) -> DataFrame:
     model = _registered(spark, source_dir, model_name, version)
     training = training_dataset(spark, source_dir)
-    rows = M.complete_rows(training).join(training.select("team_id", "conference_id"), "team_id")
+    rows = M.complete_rows(training, carried=("conference_id",))
     e = F.col("prediction") - F.col(tables.TARGET)
     return (
         score(rows, model)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline import tables
@@ -27,3 +28,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, base_dir, name) for name in names}
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is at its path yet, and not for another reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from courtline import tables
+from courtline.sources.parquet import is_missing
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,9 @@ class ModelRegistry:
     def versions(self) -> DataFrame:
         try:
             return self.spark.read.schema(tables.MODEL_VERSIONS).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], tables.MODEL_VERSIONS)
 
     def append(self, runs: DataFrame) -> None:

@@ -10,7 +10,7 @@ from courtline.operators import requests as R
 from courtline.plans.scoring import score_requests
 from courtline.sources.parquet import read_table, stream_path
 from courtline.sources.registry import load_model
-from courtline.streaming.batches import BatchTable, run_available, stream_home
+from courtline.streaming.batches import BatchTable, pinned, run_available, stream_home
 
 PREDICTIONS = T.StructType(
     [
@@ -32,30 +32,25 @@ def start_scoring_stream(
     home: str,
     model_name: str = tables.MODEL_NAME,
     version: int | None = None,
-    redelivery_window: str = "1 day",
     max_files_per_trigger: int | None = None,
 ):
     """Build the scoring stream writer; returns (writer, predictions table, rejects table).
 
-    Redelivered request ids are dropped within ``redelivery_window`` of their
-    first arrival (state older than that is released); a copy arriving later
-    carries an event time behind the watermark and is dropped as late.
+    The first start chooses the model version (the newest, if none is given) and
+    every restart keeps it. So a redelivered request gets the same prediction
+    again, and reads return it once. No request is dropped for being late.
     """
-    model = load_model(versions, model_name, version)
+    chosen = load_model(versions, model_name, version)
+    model = load_model(versions, model_name, int(pinned(spark, home, "model_version", str(chosen.version))))
     reader = spark.readStream.schema(tables.SCORE_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    incoming = (
-        reader.parquet(requests_path)
-        .withWatermark("received_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
-    judged = R.judge_requests(incoming, model.feature_columns, distinct=False)
-    predictions = BatchTable(spark, f"{home}/predictions", PREDICTIONS)
-    rejects = BatchTable(spark, f"{home}/rejects", REJECTS)
+    judged = R.judge_requests(reader.parquet(requests_path), model.feature_columns, distinct=False)
+    predictions = BatchTable(spark, f"{home}/predictions", PREDICTIONS, key="request_id")
+    rejects = BatchTable(spark, f"{home}/rejects", REJECTS, key="request_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.dropDuplicates(["request_id"]).persist()
         rejects.write(R.rejected_requests(batch), batch_id)
         predictions.write(score_requests(R.accepted_requests(batch, model.feature_columns), model), batch_id)
         batch.unpersist()
