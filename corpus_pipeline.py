@@ -15,18 +15,31 @@ from courtline.session import write_through
 from courtline.sources.parquet import read_table
 
 
+#: Columns that operators add. A column of the documents with such a name is set aside meanwhile.
+ADDED = ("lang_pred", "score", "accepted", "doc_key", "removed_passages", "removed_bytes", "copy")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    return docs.withColumnsRenamed({name: f"own_{name}" for name in ADDED if name in docs.columns})
+
+
+def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, under their own names."""
+    return result.select([F.col(f"own_{name}").alias(name) if name in ADDED else F.col(name) for name in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language the model, learnt from the labelled ones, rejects; texts without letters go too."""
-    found = language.predict_language(docs, language.train_language_model(docs))
-    return found.where("accepted").select(docs.columns)
+    found = language.predict_language(_set_aside(docs), language.train_language_model(docs))
+    return _restored(found.where("accepted"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; a document with nothing else goes."""
-    cut = line_dedup.remove_repeated_passages(docs).where("removed_passages = 0 OR text <> ''")
+    cut = line_dedup.remove_repeated_passages(_set_aside(docs)).where("removed_passages = 0 OR text <> ''")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("removed_passages") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+    return _restored(cut, docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +49,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that small sources weigh more, and shuffle all."""
-    return mixing.mix_sources(docs, mixing.repetition_rates(docs)).select(docs.columns)
+    return _restored(mixing.mix_sources(_set_aside(docs), mixing.repetition_rates(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

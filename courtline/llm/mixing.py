@@ -48,9 +48,10 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Repeat each document as a Poisson draw with its source's ``rate`` as mean says, and shuffle all copies.
 
     The draw inverts the Poisson distribution at a uniform number hashed from the document's id, text and ``seed``, so a
-    run can be repeated, and equal rows get equal draws. Documents come with all their columns and ``copy``, from 1.
+    run can be repeated, and equal rows get equal draws. Documents come with all their columns and ``copy``, from 1, in place of a column of that name.
     Copies are dealt to partitions and ordered there by hash, which needs one shuffle. A null source is a source like any other.
     """
+    docs = docs.drop("copy")
     tables = rates.select(F.col("source").alias("_source"), _poisson_table(F.greatest("rate", F.lit(1e-300))).alias("_sums"))
     uniform = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(float(1 << 53))
     drawn = docs.join(tables, docs["source"].eqNullSafe(tables["_source"]), "left").withColumn("_u", uniform)
