@@ -106,7 +106,8 @@ def train_language_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMEN
     docs = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = docs.groupBy("lang").agg(F.count("*").alias("n"))
     uniform = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    sample = docs.join(sizes, "lang").where(uniform * F.col("n") < sample_documents).select("lang", "text")
+    # One row per language, all of which the model has to hold anyway; so no text is shuffled.
+    sample = docs.join(F.broadcast(sizes), "lang").where(uniform * F.col("n") < sample_documents).select("lang", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
