@@ -3,8 +3,8 @@
 A shingle is a run of five words; its weight is how often the document has it times the mean inverse document frequency
 of its words. Improved consistent weighted sampling draws samples that two documents share with a probability equal to
 their weighted Jaccard similarity. Documents that share all samples of a band meet in a bucket. There each is compared
-only with the bucket's leader, the document that most others resemble; those unlike it get another leader in the next
-round. So the work grows with the number of documents, however many copies a text has.
+only with the bucket's leader, the document that most others resemble. Those unlike it get more leaders in the next
+round, until none is left, so the work grows with the number of documents, however many copies a text has.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
@@ -27,7 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two documents of similarity s share a bucket with probability 1 - (1 - s**BAND_SAMPLES)**BANDS: 0.9992 at 0.8.
 BANDS, BAND_SAMPLES = 10, 3
-ROUNDS = 3
+#: Each round has so many times the leaders of the round before.
+LEADERS_GROWTH = 4
 #: Words share this many counters of document frequency, so the table of weights has a fixed size.
 WORD_SLOTS = 1 << 18
 
@@ -161,6 +162,17 @@ def _linked(pairs: DataFrame, features: DataFrame, similarity: float) -> DataFra
     return write_through(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(compare, "a bigint, b bigint"), "near-pairs")
 
 
+def _with_leaders(places: DataFrame, leading: int) -> DataFrame:
+    """Each text ``a`` of a bucket beside each of the bucket's ``leading`` leaders ``b``; two leaders meet once."""
+    best = Window.partitionBy("bucket").orderBy(F.desc("standing"), F.desc("text_key"))
+    chosen = places.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= leading)
+    leaders = chosen.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("rank", "text_key")))["text_key"].alias("leaders"))
+    own = F.array_position("leaders", F.col("text_key")).cast("int")
+    before = F.when(own > 0, F.slice("leaders", 1, own - 1)).otherwise(F.col("leaders"))
+    led = places.join(leaders, "bucket")
+    return led.select(F.col("text_key").alias("a"), "bucket", "standing", (own > 0).alias("leads"), F.explode(before).alias("b"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Put each document into the class of its near-duplicates: doc_id, class_id, class_size, is_first, text_key.
 
@@ -176,13 +188,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     places = write_through(places.join(shared, "bucket"), "buckets")
     features = _features(docs, places.select("text_key").distinct(), weights)
     standing = places.groupBy("text_key").agg(F.sum("n").alias("standing"))
-    places, links = places.drop("n").join(standing, "text_key"), None
-    for _ in range(ROUNDS):
-        leaders = places.groupBy("bucket").agg(F.max_by("text_key", F.struct("standing", "text_key")).alias("b"))
-        led = places.withColumnRenamed("text_key", "a").join(leaders, "bucket").where("a <> b")
-        found = _linked(led.select("a", "b").distinct(), features, similarity)
+    places, links, leading = places.drop("n").join(standing, "text_key"), None, 1
+    while links is None or not places.groupBy("bucket").count().where("count > 1").isEmpty():
+        met = _with_leaders(places, leading)
+        found = _linked(met.select("a", "b").distinct(), features, similarity)
         links = found if links is None else links.union(found)
-        places = write_through(led.join(found, ["a", "b"], "left_anti").select(F.col("a").alias("text_key"), "bucket", "standing"), "buckets")
+        unlike = met.where("NOT leads").join(found.withColumn("near", F.lit(True)), ["a", "b"], "left").groupBy("a", "bucket")
+        left = unlike.agg(F.first("standing").alias("standing"), F.count("near").alias("near")).where("near = 0")
+        places = write_through(left.select(F.col("a").alias("text_key"), "bucket", "standing"), "buckets")
+        leading *= LEADERS_GROWTH
     classes = connected_components(links)
     labelled = signed.join(classes, signed["text_key"] == classes["node"], "left").select("doc_id", "text_key", F.coalesce("component", "text_key").alias("label"), F.monotonically_increasing_id().alias("row"))
     labelled = write_through(labelled, "document-classes")
