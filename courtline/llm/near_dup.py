@@ -3,14 +3,16 @@
 A shingle is a run of five words; its weight is how often the document has it times the mean inverse document frequency
 of its words. Improved consistent weighted sampling draws samples that two documents share with a probability equal to
 their weighted Jaccard similarity. Documents that share all samples of a band meet in a bucket. There each is compared
-only with the bucket's leader, the document that most others resemble. Those unlike it get more leaders in the next
-round, until none is left, so the work grows with the number of documents, however many copies a text has.
+only with the bucket's leader, the document that most others resemble. Those unlike it get another leader in the next
+round. After some rounds, one document of each class found so far stands for the class in its bucket, and rounds with more
+leaders go on until no two are left. So the work grows with the number of documents, however many copies a text has.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two documents of similarity s share a bucket with probability 1 - (1 - s**BAND_SAMPLES)**BANDS: 0.9992 at 0.8.
 BANDS, BAND_SAMPLES = 10, 3
-#: Each round has so many times the leaders of the round before.
+#: The first rounds have one leader in each bucket, later ones so many times the leaders of the round before.
+SINGLE_ROUNDS = 3
 LEADERS_GROWTH = 4
 #: Words share this many counters of document frequency, so the table of weights has a fixed size.
 WORD_SLOTS = 1 << 18
@@ -173,6 +176,14 @@ def _with_leaders(places: DataFrame, leading: int) -> DataFrame:
     return led.select(F.col("text_key").alias("a"), "bucket", "standing", (own > 0).alias("leads"), F.explode(before).alias("b"))
 
 
+def _undecided(places: DataFrame, classes: DataFrame) -> DataFrame:
+    """The places in buckets whose texts aren't all in one class yet, with one text of each class."""
+    classed = places.join(classes, places["text_key"] == classes["node"], "left").withColumn("label", F.coalesce("component", "text_key"))
+    firsts = classed.groupBy("bucket", "label").agg(F.max(F.struct("standing", "text_key")).alias("first"))
+    several = firsts.groupBy("bucket").count().where("count > 1").select("bucket")
+    return write_through(firsts.join(several, "bucket").select("first.text_key", "bucket", "first.standing"), "buckets")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Put each document into the class of its near-duplicates: doc_id, class_id, class_size, is_first, text_key.
 
@@ -189,15 +200,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     features = _features(docs, places.select("text_key").distinct(), weights)
     standing = places.groupBy("text_key").agg(F.sum("n").alias("standing"))
     places, links, leading = places.drop("n").join(standing, "text_key"), None, 1
-    while links is None or not places.groupBy("bucket").count().where("count > 1").isEmpty():
+    for rounds in count(1):
         met = _with_leaders(places, leading)
         found = _linked(met.select("a", "b").distinct(), features, similarity)
         links = found if links is None else links.union(found)
         unlike = met.where("NOT leads").join(found.withColumn("near", F.lit(True)), ["a", "b"], "left").groupBy("a", "bucket")
         left = unlike.agg(F.first("standing").alias("standing"), F.count("near").alias("near")).where("near = 0")
         places = write_through(left.select(F.col("a").alias("text_key"), "bucket", "standing"), "buckets")
-        leading *= LEADERS_GROWTH
-    classes = connected_components(links)
+        if rounds >= SINGLE_ROUNDS:
+            classes = connected_components(links)
+            places = _undecided(places, classes)
+            if places.isEmpty():
+                break
+            leading *= LEADERS_GROWTH
     labelled = signed.join(classes, signed["text_key"] == classes["node"], "left").select("doc_id", "text_key", F.coalesce("component", "text_key").alias("label"), F.monotonically_increasing_id().alias("row"))
     labelled = write_through(labelled, "document-classes")
     first = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first_row"))
