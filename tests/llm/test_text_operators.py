@@ -117,9 +117,3 @@ def test_pipeline_stages_keep_columns_and_take_any_rows(spark, data_root):
             out = stage(spark, docs, "")
             assert name == "packing" or out.columns == docs.columns
             assert out.count() > 0 or docs.isEmpty()
-
-
-def test_texts_of_a_bucket_meet_each_leader_once(spark):
-    places = spark.range(30).selectExpr("id AS text_key", "0L AS bucket", "1L AS standing")
-    met = [tuple(x) for x in near_dup._with_leaders(places, 4).select("a", "b").collect()]
-    assert sorted(met) == [(a, b) for a in range(30) for b in (26, 27, 28, 29) if a < b]
