@@ -216,10 +216,10 @@ def team_season_aggregated_stats(player_metrics: DataFrame) -> DataFrame:
     return _aggregate_player_metrics(player_metrics, ["team_id", "season_year"])
 
 
-def team_roster_composition(players: DataFrame) -> DataFrame:
-    """Per team_id: roster size, mean height, exact-category counts, shares and experience score."""
+def team_roster_composition(players: DataFrame, keys: tuple[str, ...] = ("team_id",)) -> DataFrame:
+    """Per team_id (or other ``keys``): roster size, mean height, exact-category counts, shares and experience score."""
     c = F.col
-    counts = players.groupBy("team_id").agg(
+    counts = players.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("player_count"),
         F.avg("height_inches").alias("avg_height_inches"),
         F.count_if(c("position") == "G").alias("guard_count"),
@@ -232,7 +232,7 @@ def team_roster_composition(players: DataFrame) -> DataFrame:
         F.count_if(c("class_year") == "GR").alias("grad_count"),
     )
     return counts.select(
-        "team_id",
+        *keys,
         *ROSTER_COLUMNS[:10],
         ratio(c("junior_count") + c("senior_count") + c("grad_count"), "player_count").alias("upperclassman_ratio"),
         ratio(
@@ -272,6 +272,18 @@ def team_training_dataset(team_stats: DataFrame, roster: DataFrame, teams: DataF
     )
 
 
+def team_season_model_inputs(player_metrics: DataFrame, records: DataFrame) -> DataFrame:
+    """Per team and season: the model features from that season's stats and players, and the team's wins in it.
+
+    A player counts once in the roster of each season that has stats of theirs. The target is NULL without a record.
+    """
+    keys = ["team_id", "season_year"]
+    rosters = player_metrics.select(*keys, "player_id", "position", "class_year", "height_inches").distinct()
+    wins = records.select(*keys, F.col("regular_season_wins").alias(TARGET)).distinct()
+    joined = team_season_aggregated_stats(player_metrics).join(team_roster_composition(rosters, tuple(keys)), keys).join(wins, keys, "left")
+    return joined.select(*keys, *[F.col(f).cast("double").alias(f) for f in MODEL_FEATURES], TARGET)
+
+
 def team_win_percentage(teams: DataFrame) -> DataFrame:
     """Per team: conference, wins, losses and wins / (wins + losses), NULL when no games."""
     c = F.col

@@ -124,10 +124,10 @@ def linear_prediction(intercept: float, coefficients: list[float], features: lis
     return expr
 
 
-def regression_metrics(scored: DataFrame, label: str = TARGET, prediction: str = "prediction") -> DataFrame:
-    """One row: row_count, mae, rmse and r2 (1 or 0 when every label is equal; NULLs under two rows)."""
+def regression_metrics(scored: DataFrame, label: str = TARGET, prediction: str = "prediction", keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row, or one per group of ``keys``: row_count, mae, rmse and r2 (1 or 0 when every label is equal; NULLs under two rows)."""
     e = F.col(label).cast("double") - F.col(prediction)
-    agg = scored.agg(
+    agg = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.avg(F.abs(e)).alias("_mae"),
         F.avg(e * e).alias("_mse"),
@@ -141,8 +141,28 @@ def regression_metrics(scored: DataFrame, label: str = TARGET, prediction: str =
         .otherwise(F.lit(0.0))
     )
     return agg.select(
+        *keys,
         "row_count",
         F.when(enough, F.col("_mae")).alias("mae"),
         F.when(enough, F.sqrt("_mse")).alias("rmse"),
         F.when(enough, r2).alias("r2"),
     )
+
+
+def backtest_by_season(rows: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """Fit on all seasons before each one and measure the error on it: season_year, both row counts, mae, rmse and r2.
+
+    ``rows`` are complete rows with ``season_year``. They are read twice per season, so they should be stored. Seasons with
+    fewer than two earlier rows are left out. Only one count and one set of sums per season reach the driver.
+    """
+    counts = {r["season_year"]: r["count"] for r in rows.groupBy("season_year").count().collect()}
+    fits = []
+    for season in sorted(counts):
+        if sum(n for s, n in counts.items() if s < season) >= 2:
+            intercept, coefficients, n = fit_least_squares(rows.where(F.col("season_year") < season), features)
+            fits.append((season, n, intercept, coefficients))
+    models = rows.sparkSession.createDataFrame(fits, "season_year int, train_row_count bigint, intercept double, coefficients array<double>")
+    terms = F.zip_with(F.array(*features), "coefficients", lambda x, b: x * b)
+    scored = rows.join(F.broadcast(models), "season_year").withColumn("prediction", F.aggregate(terms, F.col("intercept"), lambda total, x: total + x))
+    found = regression_metrics(scored, keys=("season_year", "train_row_count"))
+    return found.withColumnRenamed("row_count", "test_row_count")

@@ -24,6 +24,10 @@ def run_team_season_aggregated_stats(spark: SparkSession, source_dir: str) -> Da
     return F.team_season_aggregated_stats(_player_metrics(spark, source_dir))
 
 
+def run_team_season_win_model_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return F.team_season_model_inputs(_player_metrics(spark, source_dir), read_table(spark, source_dir, "team_season_records"))
+
+
 def run_team_roster_composition(spark: SparkSession, source_dir: str) -> DataFrame:
     return F.team_roster_composition(read_table(spark, source_dir, "players"))
 

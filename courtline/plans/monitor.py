@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline import tables
+from courtline.operators import distribution
 from courtline.operators import monitor as M
+from courtline.operators import requests as R
+from courtline.plans.training import complete_training_rows
+from courtline.session import write_through
 from courtline.sources.parquet import read_table
 
 
@@ -54,3 +59,16 @@ def run_approx_latency_percentiles(spark: SparkSession, source_dir: str) -> Data
 
 def run_model_traffic_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.model_traffic_by_version(_log(spark, source_dir))
+
+
+def run_score_request_latency_by_instance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return distribution.latency_by_instance(_log(spark, source_dir))
+
+
+def run_score_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each day's scoring requests lie from the rows that the model is trained on, by feature."""
+    accepted = R.accepted_requests(R.judge_requests(read_table(spark, source_dir, "score_requests")))
+    learnt = complete_training_rows(spark, source_dir)
+    # Both are read several times.
+    accepted, learnt = write_through(accepted, "accepted-requests"), write_through(learnt, "training-rows")
+    return distribution.feature_drift(accepted, learnt, tables.MODEL_FEATURES)

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from courtline import tables
 from courtline.operators import features as feats
 from courtline.operators import model as M
-from courtline.plans.features import training_dataset
+from courtline.plans.features import run_team_season_win_model_inputs, training_dataset
+from courtline.session import write_through
 from courtline.sources.parquet import read_table
 from courtline.sources.registry import ModelRegistry, ModelVersion, load_model
 from courtline.sources.store import SnapshotStore
@@ -103,6 +104,12 @@ def run_residuals_by_conference(spark: SparkSession, source_dir: str, model_name
     )
 
 
+def run_backtest_season_win_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the model predicts each season from the seasons before it."""
+    rows = M.complete_rows(run_team_season_win_model_inputs(spark, source_dir), carried=("season_year",))
+    return M.backtest_by_season(write_through(rows, "season-model-inputs"))
+
+
 RUN_SCHEMA = tables.MODEL_VERSIONS
 
 

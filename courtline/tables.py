@@ -60,6 +60,7 @@ PLAYERS = _schema(
 PLAYER_SEASON_STATS = _schema(
     ("id", L), ("player_id", L), ("season_year", I), *[(c, I) for c in STAT_COUNTERS], ("created_at", TS)
 )
+TEAM_SEASON_RECORDS = _schema(("team_id", L), ("season_year", I), ("regular_season_wins", I), ("regular_season_losses", I))
 TEAM_ENTRIES = _schema(
     ("line_no", L),
     ("team_name", S),
@@ -104,6 +105,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "teams": TEAMS,
     "players": PLAYERS,
     "player_season_stats": PLAYER_SEASON_STATS,
+    "team_season_records": TEAM_SEASON_RECORDS,
     "team_entries": TEAM_ENTRIES,
     "roster_entries": ROSTER_ENTRIES,
     "change_requests": CHANGE_REQUESTS,
