@@ -3,8 +3,9 @@
 A shingle is a run of five words; its weight is how often the document has it times the mean inverse document frequency
 of its words. Improved consistent weighted sampling draws samples that two documents share with a probability equal to
 their weighted Jaccard similarity. Documents that share all samples of a band meet in a bucket. There each is compared
-only with the bucket's leader, the document that most others resemble; those unlike it get another leader in the next
-round. So the work grows with the number of documents, however many copies a text has.
+only with the bucket's leader, the document that most others resemble. In the next round one of those unlike it leads, and
+is compared with all others, so that it also finds texts that the first leader is near. So the work grows with the number
+of documents, however many copies a text has.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two documents of similarity s share a bucket with probability 1 - (1 - s**BAND_SAMPLES)**BANDS: 0.9992 at 0.8.
 BANDS, BAND_SAMPLES = 10, 3
-ROUNDS = 3
+#: Leaders that a bucket may have. Texts of one bucket that none of them is near can stay apart.
+ROUNDS = 6
 #: Words share this many counters of document frequency, so the table of weights has a fixed size.
 WORD_SLOTS = 1 << 18
 
@@ -176,13 +178,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     places = write_through(places.join(shared, "bucket"), "buckets")
     features = _features(docs, places.select("text_key").distinct(), weights)
     standing = places.groupBy("text_key").agg(F.sum("n").alias("standing"))
-    places, links = places.drop("n").join(standing, "text_key"), None
+    members = places.drop("n").join(standing, "text_key").withColumnRenamed("text_key", "a").withColumn("open", F.lit(True))
+    links = None
     for _ in range(ROUNDS):
-        leaders = places.groupBy("bucket").agg(F.max_by("text_key", F.struct("standing", "text_key")).alias("b"))
-        led = places.withColumnRenamed("text_key", "a").join(leaders, "bucket").where("a <> b")
+        leaders = members.where("open").groupBy("bucket").agg(F.max_by("a", F.struct("standing", "a")).alias("b"))
+        led = members.join(leaders, "bucket").where("a <> b")
         found = _linked(led.select("a", "b").distinct(), features, similarity)
         links = found if links is None else links.union(found)
-        places = write_through(led.join(found, ["a", "b"], "left_anti").select(F.col("a").alias("text_key"), "bucket", "standing"), "buckets")
+        met = led.join(found.withColumn("near", F.lit(True)), ["a", "b"], "left")
+        members = write_through(met.select("a", "bucket", "standing", (F.col("open") & F.col("near").isNull()).alias("open")), "buckets")
     classes = connected_components(links)
     labelled = signed.join(classes, signed["text_key"] == classes["node"], "left").select("doc_id", "text_key", F.coalesce("component", "text_key").alias("label"), F.monotonically_increasing_id().alias("row"))
     labelled = write_through(labelled, "document-classes")

@@ -90,6 +90,18 @@ def test_near_duplicates_share_a_class(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, n, n + 2, n + 4, n + 6]
 
 
+def test_chain_of_near_duplicates_is_one_class(spark):
+    def edited(words, places):
+        return [f"edit{i}" if i in places else w for i, w in enumerate(words)]
+
+    base = prose(4, 300).split()
+    middle = edited(base, range(10, 130, 20))
+    end = edited(middle, range(150, 270, 20))
+    texts = [base, *(edited(base, [k]) for k in range(5, 295, 15)), middle, end]
+    got = near_dup.near_duplicate_classes(table(spark, [" ".join(words) for words in texts]))
+    assert {r["class_id"] for r in got.collect()} == {0}
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = language.train_language_model(docs.where("doc_id % 4 <> 2"))
