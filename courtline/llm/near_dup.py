@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
@@ -135,9 +135,13 @@ def _features(docs: DataFrame, keys: DataFrame, weights) -> DataFrame:
                 order = np.lexsort((hashes, doc))
                 edges = np.searchsorted(doc[order], np.arange(len(offsets)))
                 parts = [[x[order][a:z].tobytes() for a, z in zip(edges[:-1], edges[1:], strict=True)] for x in (hashes, weight.astype(np.float32))]
-                yield pa.RecordBatch.from_arrays([rows.column("text_key"), *(pa.array(p, pa.binary()) for p in parts)], ["text_key", "shingles", "weights"])
+                totals = [np.bincount(doc, minlength=len(rows)).astype(np.float64), np.bincount(doc, weight, len(rows))]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("text_key"), *(pa.array(p, pa.binary()) for p in parts), *map(pa.array, totals)],
+                    ["text_key", "shingles", "weights", "n_shingles", "total_weight"],
+                )
 
-    found = docs.select("text_key", "text").mapInArrow(features, "text_key bigint, shingles binary, weights binary")
+    found = docs.select("text_key", "text").mapInArrow(features, "text_key bigint, shingles binary, weights binary, n_shingles double, total_weight double")
     return write_through(found.dropDuplicates(["text_key"]), "shingles")
 
 
@@ -163,6 +167,12 @@ def _linked(pairs: DataFrame, features: DataFrame, similarity: float) -> DataFra
     return write_through(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(compare, "a bigint, b bigint"), "near-pairs")
 
 
+def _may_be_near(similarity: float) -> Column:
+    """False if text and leader differ so much in size that neither measure can reach ``similarity``."""
+    ratio = lambda size: F.least(size, f"leader_{size}") / F.greatest(size, f"leader_{size}")
+    return F.greatest(ratio("n_shingles"), ratio("total_weight")) >= similarity - 1e-4
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Put each document into the class of its near-duplicates: doc_id, class_id, class_size, is_first, text_key.
 
@@ -177,16 +187,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     places = write_through(places.join(shared, "bucket"), "buckets")
     features = _features(docs, places.select("text_key").distinct(), weights)
-    standing = places.groupBy("text_key").agg(F.sum("n").alias("standing"))
-    members = places.drop("n").join(standing, "text_key").withColumnRenamed("text_key", "a").withColumn("open", F.lit(True))
+    sizes = ["n_shingles", "total_weight"]
+    texts = places.groupBy("text_key").agg(F.sum("n").alias("standing")).join(features.select("text_key", *sizes), "text_key")
+    members = places.drop("n").join(texts, "text_key").withColumnRenamed("text_key", "a").withColumn("open", F.lit(True))
+    leader = F.struct(F.col("a").alias("b"), *(F.col(size).alias(f"leader_{size}") for size in sizes))
     links = None
     for _ in range(ROUNDS):
-        leaders = members.where("open").groupBy("bucket").agg(F.max_by("a", F.struct("standing", "a")).alias("b"))
+        leaders = members.where("open").groupBy("bucket").agg(F.max_by(leader, F.struct("standing", "a")).alias("leader")).select("bucket", "leader.*")
         led = members.join(leaders, "bucket").where("a <> b")
-        found = _linked(led.select("a", "b").distinct(), features, similarity)
+        found = _linked(led.where(_may_be_near(similarity)).select("a", "b").distinct(), features, similarity)
         links = found if links is None else links.union(found)
         met = led.join(found.withColumn("near", F.lit(True)), ["a", "b"], "left")
-        members = write_through(met.select("a", "bucket", "standing", (F.col("open") & F.col("near").isNull()).alias("open")), "buckets")
+        members = write_through(met.select("a", "bucket", "standing", *sizes, (F.col("open") & F.col("near").isNull()).alias("open")), "buckets")
     classes = connected_components(links)
     labelled = signed.join(classes, signed["text_key"] == classes["node"], "left").select("doc_id", "text_key", F.coalesce("component", "text_key").alias("label"), F.monotonically_increasing_id().alias("row"))
     labelled = write_through(labelled, "document-classes")
