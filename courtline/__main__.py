@@ -10,6 +10,7 @@ the output folder (which must not exist yet).
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,15 @@ from courtline.plans import feature_process, features, ingestion, integrity, mon
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Jobs of (spark, source folder) by name: every ``run_*`` function of the plan modules."""
+    """Jobs by name: every ``run_*`` function of the plan modules that needs only a session and a source folder."""
     found = {}
     for module in (features, feature_process, training, integrity, ingestion, scoring, monitor, snapshot):
         for attr in dir(module):
-            if attr.startswith("run_") and callable(getattr(module, attr)):
-                found[attr[len("run_"):]] = getattr(module, attr)
-    found.pop("source_query_scan", None)
-    found.pop("snapshot_from_jdbc", None)
+            if attr.startswith("run_"):
+                job = getattr(module, attr)
+                needed = [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty]
+                if needed == ["spark", "source_dir"]:
+                    found[attr[len("run_"):]] = job
     return found
 
 

@@ -74,4 +74,9 @@ def run_source_query_scan(spark: SparkSession, source_dir: str, sql: str) -> Dat
     """A caller's SQL over the source tables of a Parquet folder (as views named like the tables)."""
     for name in SOURCE_TABLES:
         read_table(spark, source_dir, name).createOrReplaceTempView(name)
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql)
+    finally:
+        # The query is analysed by now; views left behind would hide published tables of the same names.
+        for name in SOURCE_TABLES:
+            spark.catalog.dropTempView(name)

@@ -105,3 +105,11 @@ def test_command_line_job(spark, sf_dir, tmp_path):
     out = str(tmp_path / "out")
     known["conference_win_rate"](spark, sf_dir).write.parquet(out)
     assert spark.read.parquet(out).count() == jobs()["conference_win_rate"](spark, sf_dir).count()
+
+
+def test_command_line_offers_only_jobs_it_can_call():
+    from courtline.__main__ import jobs
+
+    offered = jobs()
+    assert {"team_training_dataset", "refresh_all_features", "load_team_entries"} <= set(offered)
+    assert not {"train_win_count_model", "delete_teams_cascade", "delete_conferences_restrict", "source_query_scan", "snapshot_from_jdbc"} & set(offered)

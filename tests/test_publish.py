@@ -82,9 +82,14 @@ def test_snapshot_files_cover_id_ranges(spark, sf_dir, tmp_path):
 
 
 def test_store_ignores_temporary_views(spark, sf_dir, tmp_path):
-    snapshot.run_source_query_scan(spark, sf_dir, "SELECT COUNT(*) AS n FROM teams").collect()
+    spark.range(0).createOrReplaceTempView("teams")
     published = snapshot.run_snapshot_source_tables(spark, sf_dir, str(tmp_path))
     assert {r.table_name for r in published.collect()} == {"conferences", "teams", "players", "player_season_stats"}
     assert SnapshotStore(spark, str(tmp_path)).read("teams").count() == spark.read.parquet(f"{sf_dir}/teams.parquet").count()
-    for name in ["conferences", "teams", "players", "player_season_stats"]:
-        spark.catalog.dropTempView(name)
+    spark.catalog.dropTempView("teams")
+
+
+def test_query_scan_leaves_no_views(spark, sf_dir):
+    found = snapshot.run_source_query_scan(spark, sf_dir, "SELECT COUNT(*) AS n FROM teams")
+    assert not [t.name for t in spark.catalog.listTables() if t.isTemporary and t.name == "teams"]
+    assert found.first()["n"] > 0
