@@ -1,15 +1,15 @@
-"""Remove passages that repeat across documents, found through content-defined chunks of lines.
+"""Remove passages that repeat across documents, found through runs of words.
 
-A line ends at a line break or after a sentence. A rolling hash over the hashes of two lines decides where a chunk of
-lines ends, so an inserted or missing line moves no boundary beyond its neighbours. Two such rules side by side
-leave few repeated passages without a whole chunk. A chunk that occurs twice anywhere is compared, byte by byte, with
-its first occurrence, and the match grows in both directions as far as the texts agree.
+A passage repeats if a run of so many words occurs twice. Comparing all runs would shuffle more than the texts themselves, so
+each run is known by its core, the one of its shorter runs with the least hash. Equal runs have equal cores, and neighbouring runs mostly
+share theirs. Only runs whose core occurs twice are compared, each with its first occurrence anywhere. What surrounds
+a passage plays no part, and it goes as a whole, since all runs in it repeat.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from os.path import commonprefix
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,116 +18,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.key_filter import key_filter, may_contain
-from courtline.llm.text_bytes import mix, range_hashes, text_slices
+from courtline.llm.text_bytes import range_hashes, text_slices
 from courtline.session import write_through
 
-#: Bytes around a chunk in which a match may grow. Longer matches have more chunks.
-MARGIN = 120
-#: A chunk of fewer bytes isn't looked up.
-LEAST_CHUNK = 40
 #: A shorter match stays where it is: short phrases repeat by chance.
 LEAST_WORDS = 25
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_STOP = np.isin(np.arange(256), list(b".!?"))
 
 
-class Chunks(NamedTuple):
-    """Chunks of some texts: bytes, hash, and lines from ``first`` to ``last``. ``main`` marks those of the first rule."""
+class Runs(NamedTuple):
+    """All runs of so many words: the text each is in, its bytes, its hash and that of its core."""
 
+    doc: np.ndarray
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
-    first: np.ndarray
-    last: np.ndarray
-    main: np.ndarray
-
-    def where(self, kept: np.ndarray) -> Chunks:
-        return Chunks(*(x[kept] for x in self))
-
-    def without_covered(self) -> Chunks:
-        """Leave out chunks of the second rule whose lines all lie in chunks of the first."""
-        steps = np.zeros(self.last.max(initial=-1) + 2, np.int64)
-        np.add.at(steps, self.first[self.main], 1)
-        np.add.at(steps, self.last[self.main] + 1, -1)
-        covered = np.append(0, np.cumsum(np.cumsum(steps) > 0))
-        return self.where(self.main | (covered[self.last + 1] - covered[self.first] <= self.last - self.first))
-
-
-def find_chunks(data: np.ndarray, offsets: np.ndarray) -> Chunks:
-    """All chunks of the texts that lie in ``data`` at ``offsets``."""
-    if not len(data):
-        return Chunks(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.int64, np.int64, bool)))
-    opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = data[:-1] == 0x0A
-    opens[2:-1] |= _STOP[data[:-2]] & _SPACE[data[1:-1]]
-    opens[offsets] = True
-    starts = np.flatnonzero(opens[:-1])
-    ends = np.append(starts[1:], len(data)).astype(np.int64)
-    ends -= _SPACE[data[ends - 1]] & (ends - starts > 1)
-    lines = range_hashes(data, starts, ends)
-    doc = np.searchsorted(offsets, starts, "right")
-    last = np.append(doc[1:] != doc[:-1], True)
-    before = np.where(np.append(True, last[:-1]), np.uint64(0), np.append(np.uint64(0), lines[:-1]))
-    with np.errstate(over="ignore"):
-        rolling = mix(before * np.uint64(31) + lines)
-    found = []
-    for rule in (1, 2):
-        closes = np.flatnonzero(last | (rolling & np.uint64(rule) == 0))
-        found.append(np.stack([np.append(0, closes[:-1] + 1), closes, np.full(len(closes), rule)]))
-    first, final, rule = np.concatenate(found, 1)
-    # A chunk that both rules give counts once.
-    _, once = np.unique(first * len(lines) + final, return_index=True)
-    once = once[ends[final[once]] - starts[first[once]] >= LEAST_CHUNK]
-    first, final = first[once], final[once]
-    return Chunks(starts[first], ends[final], range_hashes(lines, first, final + 1), first, final, rule[once] == 1)
-
-
-def _repeated_hashes(docs: DataFrame) -> DataFrame:
-    """The chunk hashes that occur twice or more."""
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    core: np.ndarray
+
+
+def find_runs(data: np.ndarray, offsets: np.ndarray, words: int) -> Runs:
+    """The runs of ``words`` words in the texts that lie in ``data`` at ``offsets``."""
+    visible, edge = ~_SPACE[data], np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(visible & (edge[:-1] | np.append(True, ~visible[:-1])))
+    ends = np.flatnonzero(visible & (edge[1:] | np.append(~visible[1:], True))) + 1
+    if len(starts) < words:
+        return Runs(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64)))
+    hashes, doc = range_hashes(data, starts, ends), np.searchsorted(offsets, starts, "right") - 1
+    n, size = len(starts) - words + 1, _core_words(words)
+    at = np.arange(len(starts) - size + 1)
+    shorter = range_hashes(hashes, at, at + size)
+    core = reduce(np.minimum, (shorter[i : i + n] for i in range(words - size + 1)))
+    at = np.flatnonzero(doc[:n] == doc[words - 1 :])
+    return Runs(doc[at], starts[at], ends[at + words - 1], range_hashes(hashes, at, at + words), core[at])
+
+
+def _core_words(words: int) -> int:
+    return (words + 1) // 2
+
+
+def _repeated_cores(docs: DataFrame, words: int) -> DataFrame:
+    """The cores that occur at two places or more."""
+
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_slices(batch):
-                found, counts = np.unique(find_chunks(data, offsets).hash.view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["hash", "n"])
+                doc, *_, core = find_runs(data, offsets, words)
+                opens = np.flatnonzero(np.append(True, (core[1:] != core[:-1]) | (doc[1:] != doc[:-1]))[: len(core)])
+                # One place is the core of so many runs at most; where more follow each other, the text repeats itself.
+                places = 1 + (np.diff(np.append(opens, len(core))) > words - _core_words(words) + 1)
+                found, of = np.unique(core[opens], return_inverse=True)
+                counts = np.bincount(of, places, len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["core", "n"])
 
-    counts = docs.select("text").mapInArrow(hashes, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    return counts.where("n > 1").select("hash")
+    counts = docs.select("text").mapInArrow(cores, "core bigint, n bigint").groupBy("core").agg(F.sum("n").alias("n"))
+    return counts.where("n > 1").select("core")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """All occurrences of the chunks that may repeat, with their bytes and those around them."""
-    table = docs.sparkSession.sparkContext.broadcast(key_filter(_repeated_hashes(docs)))
+def _occurrences(docs: DataFrame, words: int) -> DataFrame:
+    """All occurrences of the runs that may repeat."""
+    table = docs.sparkSession.sparkContext.broadcast(key_filter(_repeated_cores(docs, words)))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
-                chunks = find_chunks(data, offsets)
-                starts, ends, hashes, *_ = chunks.where(may_contain(table.value, chunks.hash)).without_covered()
-                doc = np.searchsorted(offsets, starts, "right") - 1
-                low, high = np.maximum(offsets[doc], starts - MARGIN), np.minimum(offsets[doc + 1], ends + MARGIN)
-                raw = data.tobytes()
-                cut = lambda a, b: pa.array([raw[x:y] for x, y in zip(a.tolist(), b.tolist(), strict=True)], pa.binary())
+                runs = find_runs(data, offsets, words)
+                doc, starts, ends, hashes, _ = (x[may_contain(table.value, runs.core)] for x in runs)
                 of = pa.array(doc)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), rows.column("doc_id").take(of), rows.column("doc_key").take(of), pa.array(starts - offsets[doc]), cut(low, starts), cut(starts, ends), cut(ends, high)],
-                    ["hash", "doc_id", "doc_key", "start", "before", "chunk", "after"],
+                    [pa.array(hashes.view(np.int64)), rows.column("doc_id").take(of), rows.column("doc_key").take(of), pa.array(starts - offsets[doc]), pa.array(ends - offsets[doc])],
+                    ["hash", "doc_id", "doc_key", "start", "end"],
                 )
 
-    schema = "hash bigint, doc_id bigint, doc_key bigint, start bigint, before binary, chunk binary, after binary"
-    return write_through(docs.select("doc_id", "doc_key", "text").mapInArrow(occurrences, schema), "repeated-chunks")
-
-
-def _grown(before: bytes, after: bytes, first_before: bytes, first_after: bytes) -> tuple[int, int]:
-    """By how many bytes a match grows to the left and to the right, in whole words."""
-    left = commonprefix([before[::-1], first_before[::-1]])[::-1]
-    right = commonprefix([after, first_after])
-    if len(left) < len(before):
-        left = left[next((i + 1 for i, b in enumerate(left) if b < 0x21), len(left)) :]
-    if len(right) < len(after):
-        right = right[: next((i for i in range(len(right) - 1, -1, -1) if right[i] < 0x21), 0)]
-    return len(left), len(right)
+    schema = "hash bigint, doc_id bigint, doc_key bigint, start bigint, end bigint"
+    return write_through(docs.select("doc_id", "doc_key", "text").mapInArrow(occurrences, schema), "repeated-runs")
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -140,27 +105,13 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     """
     docs = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
     keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "doc_key", "text")
-    found = _occurrences(keyed)
-    place = F.struct("doc_id", "doc_key", "start")
-    firsts = found.groupBy("hash").agg(
-        F.min(place).alias("first"), F.min_by(F.struct("before", "chunk", "after"), place).alias("text"), F.count("*").alias("n")
-    ).where("n > 1").drop("n")
-    later = found.join(firsts, "hash").where((place != F.col("first")) & (F.col("chunk") == F.col("text.chunk")))
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts, sizes = batch["start"].to_numpy(), np.array([len(x.as_py()) for x in batch["chunk"]], np.int64)
-            grown = [_grown(*x) for x in zip(*(batch[c].to_pylist() for c in ("before", "after", "first_before", "first_after")), strict=True)]
-            left, right = np.array(grown, np.int64).reshape(-1, 2).T
-            words = [len(b[len(b) - m :].split()) + len(c.split()) + len(a[:n].split()) for b, c, a, (m, n) in zip(*(batch[x].to_pylist() for x in ("before", "chunk", "after")), grown, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_key"], pa.array(starts - left), pa.array(starts + sizes + right), pa.array(words, pa.int64())], ["doc_key", "start", "end", "words"])
-
-    cuts = (
-        later.select("doc_key", "start", "before", "chunk", "after", F.col("text.before").alias("first_before"), F.col("text.after").alias("first_after"))
-        .mapInArrow(grow, "doc_key bigint, start bigint, end bigint, words bigint")
-        .groupBy("doc_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cuts"), F.sum("words").alias("words"))
-        .where(F.col("words") >= least_words).drop("words")
-    )
+    found = _occurrences(keyed, least_words)
+    firsts = found.groupBy("hash").agg(F.min(F.struct("doc_id", "doc_key", "start", "end")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    same = F.col("doc_key") == F.col("first.doc_key")
+    later = found.join(firsts, "hash").where(~same | (F.col("start") != F.col("first.start")))
+    # A run that overlaps its own first occurrence leaves that whole.
+    start = F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start"))
+    cuts = later.select("doc_key", start.alias("start"), "end").groupBy("doc_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
     cuts = write_through(cuts, "passage-cuts")
     # Only documents that may have a match are shuffled to meet it.
     matched = docs.sparkSession.sparkContext.broadcast(key_filter(cuts.select("doc_key")))

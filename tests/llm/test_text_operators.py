@@ -79,6 +79,24 @@ def test_shared_passage_is_cut_from_later_documents(spark):
         assert len(got[i]["text"].split()) < 80 + 25 and got[i]["text"].startswith(prose(i, 40)[:-30])
 
 
+def without_repeats(spark, texts):
+    """The words left of each text."""
+    return [r["text"].split() for r in line_dedup.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()]
+
+
+def plain(seed, words):
+    """Distinct words in one line without sentences."""
+    return [f"{seed}{i}" for i in range(words)]
+
+
+def test_passage_of_copied_documents_is_cut_from_a_third(spark):
+    copied = [prose(i, 200) for i in range(20)]
+    quoting = [[*plain(f"a{i}x", 30), *text.split()[70:125], *plain(f"b{i}x", 30)] for i, text in enumerate(copied)]
+    got = without_repeats(spark, [*copied, *copied, *map(" ".join, quoting)])
+    assert got[:20] == [text.split() for text in copied] and not any(got[20:40])
+    assert got[40:] == [[*words[:30], *words[-30:]] for words in quoting]
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(1, 300).split()
     copies = [" ".join(base[:k] + ["edited"] + base[k + 1 :]) for k in range(10, 290, 7)]
