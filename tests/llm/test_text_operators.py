@@ -97,6 +97,13 @@ def test_passage_of_copied_documents_is_cut_from_a_third(spark):
     assert got[40:] == [[*words[:30], *words[-30:]] for words in quoting]
 
 
+def test_passage_of_fifty_words_inside_a_line_is_found(spark):
+    passages = [plain(f"p{i}x", 50) for i in range(20)]
+    texts = [[*plain(f"{side}{i}x", 40), *passage, *plain(f"{side}{i}y", 40)] for side in "ab" for i, passage in enumerate(passages)]
+    got = without_repeats(spark, map(" ".join, texts))
+    assert got == texts[:20] + [[*words[:40], *words[-40:]] for words in texts[20:]]
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(1, 300).split()
     copies = [" ".join(base[:k] + ["edited"] + base[k + 1 :]) for k in range(10, 290, 7)]
