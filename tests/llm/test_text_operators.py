@@ -104,6 +104,12 @@ def test_passage_of_fifty_words_inside_a_line_is_found(spark):
     assert got == texts[:20] + [[*words[:40], *words[-40:]] for words in texts[20:]]
 
 
+def test_long_passage_goes_to_its_last_word(spark):
+    passage = [*plain("long", 150), *prose("middle", 60).split(), *plain("end", 150)]
+    texts = [[*plain(f"a{i}x", 40), *passage, *plain(f"b{i}x", 40)] for i in range(3)]
+    assert without_repeats(spark, map(" ".join, texts)) == [texts[0], *([*words[:40], *words[-40:]] for words in texts[1:])]
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(1, 300).split()
     copies = [" ".join(base[:k] + ["edited"] + base[k + 1 :]) for k in range(10, 290, 7)]
