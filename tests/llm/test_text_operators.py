@@ -110,6 +110,15 @@ def test_long_passage_goes_to_its_last_word(spark):
     assert without_repeats(spark, map(" ".join, texts)) == [texts[0], *([*words[:40], *words[-40:]] for words in texts[1:])]
 
 
+def test_passage_around_a_frequent_line_is_found(spark):
+    line = "\nAll rights reserved by the owners of this page.\n"
+    alone = [" ".join(plain(f"a{i}x", 30)) + line + " ".join(plain(f"b{i}x", 30)) for i in range(10)]
+    shared = " ".join(plain("c", 15)) + line + " ".join(plain("d", 15))
+    texts = [*alone, *(f"{' '.join(plain(f'e{i}x', 30))} {shared} {' '.join(plain(f'f{i}x', 30))}" for i in range(2))]
+    got = without_repeats(spark, texts)
+    assert got[:11] == [text.split() for text in texts[:11]] and got[11] == [*plain("e1x", 30), *plain("f1x", 30)]
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(1, 300).split()
     copies = [" ".join(base[:k] + ["edited"] + base[k + 1 :]) for k in range(10, 290, 7)]
