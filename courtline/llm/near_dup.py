@@ -3,9 +3,11 @@
 A shingle is a run of five words; its weight is how often the document has it times the mean inverse document frequency
 of its words. Improved consistent weighted sampling draws samples that two documents share with a probability equal to
 their weighted Jaccard similarity. Documents that share all samples of a band meet in a bucket. There each is compared
-only with the bucket's leader, the document that most others resemble. In the next round one of those unlike it leads, and
-is compared with all others, so that it also finds texts that the first leader is near. So the work grows with the number
-of documents, however many copies a text has.
+with the bucket's leader, the document that most others resemble, which settles buckets of one group of copies.
+
+Where a bucket still holds several classes, its texts are dealt out by their rarest shingles, so many of each text that two
+near texts must share one. In such a part, texts are compared only with those of other classes. The number of comparing
+texts grows until every part has one class or all its pairs of classes are compared, so no near pair of a bucket is left out.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two documents of similarity s share a bucket with probability 1 - (1 - s**BAND_SAMPLES)**BANDS: 0.9992 at 0.8.
 BANDS, BAND_SAMPLES = 10, 3
-#: Leaders that a bucket may have. Texts of one bucket that none of them is near can stay apart.
-ROUNDS = 6
+#: Texts of a part that are compared with its others at first, and by how much their number grows from round to round.
+LEADERS, GROWTH = 8, 8
 #: Words share this many counters of document frequency, so the table of weights has a fixed size.
 WORD_SLOTS = 1 << 18
+#: Shingles share this many counters, which only order them: the fuller they are, the larger are the parts.
+SHINGLE_SLOTS = 1 << 20
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -173,6 +177,80 @@ def _may_be_near(similarity: float) -> Column:
     return F.greatest(ratio("n_shingles"), ratio("total_weight")) >= similarity - 1e-4
 
 
+def _rarest_shingles(features: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """(part, a, first, sizes): the rarest shingles of ``texts`` that another text may have among its rarest too.
+
+    Two texts as similar as asked for share at least one. Both take their shingles in the same order, and those that a text
+    leaves out have less than the share of its number and weight that a near text must have. A larger text must share
+    even more of the smaller one, so the rarest shingle of both is among those that the smaller one has marked ``first``.
+    """
+    context, least = features.sparkSession.sparkContext, similarity - 1e-4
+    of_smaller = 2 * least / (1 + least)
+    wanted = context.broadcast(key_filter(texts))
+
+    def chosen(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(may_contain(wanted.value, batch["text_key"].to_numpy())))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SHINGLE_SLOTS, np.int64)
+        for batch in batches:
+            for x in chosen(batch)["shingles"]:
+                counts[(np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(SHINGLE_SLOTS)).astype(np.int64)] += 1
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
+
+    found = features.select("text_key", "shingles").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(SHINGLE_SLOTS, np.int64)
+    counts[found["slot"]] = found["n"]
+    table = context.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch, parts, firsts = chosen(batch), [], []
+            for x, y in zip(batch["shingles"], batch["weights"], strict=True):
+                shingles, weights = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.float32)
+                times = table.value[(shingles % np.uint64(SHINGLE_SLOTS)).astype(np.int64)]
+                order = np.lexsort((shingles, times))
+                sums = np.cumsum(weights[order], dtype=np.float64)
+                n, n_first = (1 + max(int(len(order) * (1 - x)), int(np.searchsorted(sums, sums[-1] * (1 - x), "right"))) for x in (least, of_smaller))
+                kept = np.flatnonzero(times[order[:n]] > 1)
+                parts.append(shingles[order[kept]])
+                firsts.append(kept < n_first)
+            of = pa.array(np.repeat(np.arange(len(parts)), [len(x) for x in parts]).astype(np.int64))
+            shared = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
+            first = np.concatenate([np.zeros(0, bool), *firsts])
+            yield pa.RecordBatch.from_arrays([pa.array(shared), pa.array(first), *(batch[c].take(of) for c in ("text_key", "n_shingles", "total_weight"))], ["part", "first", "a", "n_shingles", "total_weight"])
+
+    return write_through(features.mapInArrow(rarest, "part bigint, first boolean, a bigint, n_shingles double, total_weight double"), "rare-shingles")
+
+
+def _all_links(places: DataFrame, features: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """``links`` and those that join further classes of texts which share a bucket."""
+    label, limit, parts = F.coalesce("component", "a").alias("label"), LEADERS, None
+    while True:
+        classes = connected_components(links).withColumnRenamed("node", "a")
+        if parts is None:
+            # Two texts alone in a bucket have been compared.
+            labelled = places.where("n > 2").withColumnRenamed("text_key", "a").join(classes, "a", "left").select("a", "bucket", label)
+            mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+            parts = _rarest_shingles(features, labelled.join(mixed, "bucket").select("a").distinct(), similarity)
+        members = parts.join(classes, "a", "left").select(*parts.columns, label)
+        sizes = members.groupBy("part", "label").agg(F.count("*").alias("n"), F.count_if("first").alias("firsts")).groupBy("part")
+        sizes = sizes.agg(F.max_by("label", F.struct("n", "label")).alias("largest"), (F.sum("n") - F.max("n")).alias("others"), F.sum("firsts").alias("firsts"))
+        # Of two texts to be compared, one isn't of the part's largest class, and one has the shingle among its first.
+        # So either kind can lead, and the smaller does.
+        sizes = sizes.where("others > 0 AND firsts > 0").withColumn("leading", F.least("others", "firsts"))
+        members = write_through(members.join(sizes, "part"), "parts")
+        able = F.when(F.col("firsts") <= F.col("others"), F.col("first")).otherwise(F.col("label") != F.col("largest"))
+        leads = able & (F.col("a").bitwiseAND((1 << 20) - 1) * F.col("leading") < limit << 20)
+        leaders = members.where(leads).select("part", F.col("a").alias("b"), F.col("label").alias("leader_label"), F.col("first").alias("leader_first"), *(F.col(x).alias(f"leader_{x}") for x in ("n_shingles", "total_weight")))
+        pairs = members.join(leaders, "part").where((F.col("label") != F.col("leader_label")) & (F.col("first") | F.col("leader_first")) & _may_be_near(similarity))
+        links = links.union(_linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), features, similarity))
+        if (members.agg(F.max("leading")).first()[0] or 0) <= limit:
+            return links
+        limit *= GROWTH
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Put each document into the class of its near-duplicates: doc_id, class_id, class_size, is_first, text_key.
 
@@ -189,17 +267,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     features = _features(docs, places.select("text_key").distinct(), weights)
     sizes = ["n_shingles", "total_weight"]
     texts = places.groupBy("text_key").agg(F.sum("n").alias("standing")).join(features.select("text_key", *sizes), "text_key")
-    members = places.drop("n").join(texts, "text_key").withColumnRenamed("text_key", "a").withColumn("open", F.lit(True))
+    members = places.drop("n").join(texts, "text_key").withColumnRenamed("text_key", "a")
     leader = F.struct(F.col("a").alias("b"), *(F.col(size).alias(f"leader_{size}") for size in sizes))
-    links = None
-    for _ in range(ROUNDS):
-        leaders = members.where("open").groupBy("bucket").agg(F.max_by(leader, F.struct("standing", "a")).alias("leader")).select("bucket", "leader.*")
-        led = members.join(leaders, "bucket").where("a <> b")
-        found = _linked(led.where(_may_be_near(similarity)).select("a", "b").distinct(), features, similarity)
-        links = found if links is None else links.union(found)
-        met = led.join(found.withColumn("near", F.lit(True)), ["a", "b"], "left")
-        members = write_through(met.select("a", "bucket", "standing", *sizes, (F.col("open") & F.col("near").isNull()).alias("open")), "buckets")
-    classes = connected_components(links)
+    leaders = members.groupBy("bucket").agg(F.max_by(leader, F.struct("standing", "a")).alias("leader")).select("bucket", "leader.*")
+    led = members.join(leaders, "bucket").where("a <> b").where(_may_be_near(similarity))
+    links = _linked(led.select("a", "b").distinct(), features, similarity)
+    classes = connected_components(_all_links(places, features, links, similarity))
     labelled = signed.join(classes, signed["text_key"] == classes["node"], "left").select("doc_id", "text_key", F.coalesce("component", "text_key").alias("label"), F.monotonically_increasing_id().alias("row"))
     labelled = write_through(labelled, "document-classes")
     first = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first_row"))

@@ -142,6 +142,15 @@ def test_chain_of_near_duplicates_is_one_class(spark):
     assert {r["class_id"] for r in got.collect()} == {0}
 
 
+def test_many_groups_of_copies_on_one_template(spark):
+    template, texts = plain("form", 300), []
+    for group in range(1000):
+        filled = [f"entry{group}x{i}" if i % 37 == 18 else word for i, word in enumerate(template)]
+        texts += [" ".join(filled), " ".join([*filled[:150], f"edit{group}", *filled[151:]])]
+    got = near_dup.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = language.train_language_model(docs.where("doc_id % 4 <> 2"))
