@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and lay them out in sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    return packing.sequences(packing.token_run(docs, tokenizer_path("word_bpe_49k.json"), end_id=1))
 
 
 STAGES = [
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder and return the pieces of the packed sequences."""
+    """Apply all stages to the documents of a folder and return the packed sequences: sequence_id and ids."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_through(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -178,3 +178,10 @@ def test_pipeline_stages_keep_columns_and_take_any_rows(spark, data_root):
             out = stage(spark, docs, "")
             assert name == "packing" or out.columns == docs.columns
             assert out.count() > 0 or docs.isEmpty()
+
+
+def test_packing_stage_returns_training_tokens(spark):
+    _, pack = corpus_pipeline.STAGES[-1]
+    rows = pack(spark, table(spark, [prose(i, 700) for i in range(12)] * 2), "").orderBy("sequence_id").collect()
+    assert [r["sequence_id"] for r in rows] == list(range(len(rows))) and len(rows) > 1
+    assert all(len(r["ids"]) == 2048 for r in rows) and sum(r["ids"].count(1) for r in rows) == 24
