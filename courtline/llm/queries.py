@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import graph_index, language, line_dedup, mixing, near_dup, packing, ppm, quality, threshold_topk, tokens
+from courtline.llm import centroids, graph_index, language, line_dedup, mixing, near_dup, packing, ppm, quality, sentence_pieces, threshold_topk, tokens
 from courtline.session import write_through
 from courtline.sources.parquet import read_table
 
@@ -53,7 +53,7 @@ def run_near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document's quality after learning from the labels of four fifths of them."""
-    held_out = F.expr("crc32(cast(doc_id AS string)) % 5 = 0")
+    held_out = F.expr("coalesce(crc32(cast(doc_id AS string)) % 5 = 0, false)")
     measured = write_through(quality.document_statistics(read_table(spark, source_dir, "documents")), "document-statistics")
     labels = read_table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit_quality_model(measured.where(~held_out).join(labels, "doc_id"))
@@ -80,3 +80,18 @@ def run_highest_inner_products(spark: SparkSession, source_dir: str) -> DataFram
     """The 5 embeddings with the highest integer inner products for every fiftieth one."""
     vectors = read_table(spark, source_dir, "embeddings")
     return threshold_topk.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def run_piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece vocabulary, decode them again, and return digests of both."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(read_table(spark, source_dir, "documents"), model), model)
+    digests = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), *digests)
+
+
+def run_embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster all embeddings around 16 centroids and return each vector's cluster and how tight the clusters are."""
+    found = centroids.cluster_vectors(read_table(spark, source_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
