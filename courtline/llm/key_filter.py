@@ -16,10 +16,10 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     slot = key.bitwiseAND((1 << FILTER_BITS) - 1)
     words = (
         keys.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(`{keys.columns[0]}` & 63 AS int))").alias("bit"))
-        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     )
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table.view(np.uint64)
 
 

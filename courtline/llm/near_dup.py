@@ -91,9 +91,9 @@ def _word_weights(docs: DataFrame) -> np.ndarray:
         slots = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
 
-    found = docs.select("text").mapInArrow(frequencies, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(frequencies, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.ones(WORD_SLOTS + 1)
-    counts[found["slot"]] = found["n"]
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     total = max(2.0, counts[-1])
     return 0.5 + 0.5 * np.log(np.maximum(1, total / counts[:-1])) / math.log(total)
 
@@ -199,9 +199,9 @@ def _rarest_shingles(features: DataFrame, texts: DataFrame, similarity: float) -
         slots = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
 
-    found = features.select("text_key", "shingles").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = features.select("text_key", "shingles").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SHINGLE_SLOTS, np.int64)
-    counts[found["slot"]] = found["n"]
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     table = context.broadcast(counts)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

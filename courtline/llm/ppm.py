@@ -181,8 +181,8 @@ def score_documents(docs: DataFrame, held_out: str, block_documents: int = BLOCK
 
     requests = write_through(docs.groupBy("block").applyInArrow(request, REQUEST_SCHEMA), "trie-requests")
     low = requests.where(F.col("kind") == STRINGS).select("keys", "counts").mapInArrow(short_strings, "string bigint, n bigint")
-    low = low.groupBy("string").agg(F.sum("n").alias("n")).toPandas().sort_values("string")
-    short = docs.sparkSession.sparkContext.broadcast((low["string"].to_numpy(np.uint64), low["n"].to_numpy(np.int64)))
+    low = low.groupBy("string").agg(F.sum("n").alias("n")).toArrow().sort_by("string")
+    short = docs.sparkSession.sparkContext.broadcast((low["string"].to_numpy().astype(np.uint64), low["n"].to_numpy()))
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
