@@ -54,8 +54,8 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     first[codes] = owner
     top = np.zeros(n, np.int64)
     np.maximum.at(top, first, np.bincount(codes, minlength=len(first)))
-    sentences = np.bincount(doc[:-1][np.isin(data[:-1], list(b".!?")) & _SPACE[data[1:]]], minlength=n) + 1 if len(data) else np.ones(n)
-    same = np.flatnonzero(words[1:] == words[:-1]) if len(words) else np.zeros(0, np.int64)
+    sentences = np.bincount(doc[:-1][np.isin(data[:-1], list(b".!?")) & _SPACE[data[1:]] & (doc[1:] == doc[:-1])], minlength=n) + 1 if len(data) else np.ones(n)
+    same = np.flatnonzero((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])) if len(words) else np.zeros(0, np.int64)
     some, of_bytes = np.maximum(1, count), np.maximum(1, lengths)
     shares = [kinds[:, k] / of_bytes for k in (1, 2, 3, 5, 6, 7, 8)]
     shares += [np.bincount(first, minlength=n) / some, top / some]
@@ -109,9 +109,9 @@ def fit_quality_model(labelled: DataFrame) -> QualityModel:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "value"])
 
     rows = labelled.where("label IN (0, 1)").select("x", F.col("label").cast("int").alias("label"))
-    found = rows.mapInArrow(moments, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    found = rows.mapInArrow(moments, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     sums = np.zeros(2 * size * size)
-    sums[found["place"]] = found["value"]
+    sums[found["place"].to_numpy()] = found["value"].to_numpy()
     sums = sums.reshape(2, size, size)
 
     def spread(s: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

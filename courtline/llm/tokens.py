@@ -24,10 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text_bytes import range_hashes, text_slices
+from courtline.llm.text_bytes import mix, range_hashes, text_slices
 from courtline.session import scratch_path
 
 BLOCK = 256
+#: Bytes of the longest chunk of text whose ids are remembered.
+LONGEST_KNOWN = 256
 # Ids per word and bits per id, by selector. The last selector marks an escape.
 WIDTHS = np.array([(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)])
 ESCAPE = len(WIDTHS)
@@ -164,7 +166,7 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.capacity = capacity
+        self.capacity, self.long_chunks = capacity, 1
         self._forget()
 
     def _forget(self) -> None:
@@ -175,7 +177,12 @@ class ChunkEncoder:
         """All ids of the texts that lie in ``data`` at ``offsets``, and the number of ids of each text."""
         starts = chunk_starts(data, offsets)
         ends = np.append(starts[1:], len(data)).astype(np.int64)
-        which, distinct = pd.factorize(range_hashes(data, starts, ends))
+        hashes = range_hashes(data, starts, ends)
+        # The hash may repeat for unequal long chunks, so each of them counts as one never seen before.
+        long = np.flatnonzero(ends - starts > LONGEST_KNOWN)
+        hashes[long] = mix(np.arange(self.long_chunks, self.long_chunks + len(long), dtype=np.uint64))
+        self.long_chunks += len(long)
+        which, distinct = pd.factorize(hashes)
         if len(self.numbers) > self.capacity:
             self._forget()
         numbers = self.numbers

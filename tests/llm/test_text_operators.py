@@ -185,3 +185,10 @@ def test_packing_stage_returns_training_tokens(spark):
     rows = pack(spark, table(spark, [prose(i, 700) for i in range(12)] * 2), "").orderBy("sequence_id").collect()
     assert [r["sequence_id"] for r in rows] == list(range(len(rows))) and len(rows) > 1
     assert all(len(r["ids"]) == 2048 for r in rows) and sum(r["ids"].count(1) for r in rows) == 24
+
+
+def test_statistics_do_not_depend_on_other_documents(spark):
+    """The last word and sentence of a text are the same whatever text lies behind it."""
+    texts = ["One word here. Stop", "Stop again. End.", " Stop", "", "end. end"]
+    there, back = (quality.document_statistics(table(spark, order).repartition(1)).join(table(spark, order), "doc_id").select("text", "x").collect() for order in (texts, texts[::-1]))
+    assert {r.text: r.x for r in there} == {r.text: r.x for r in back}

@@ -86,3 +86,14 @@ def test_empty_documents_table(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert tokens.tokenize_to_table(none, tokenizer(FILES[0])).count() == 0
     assert packing.pack_documents(none, tokenizer(FILES[1])).count() == 0
+
+
+def test_long_words_with_one_hash_keep_their_own_ids():
+    """Two words whose letters follow the Thue-Morse sequence and its complement, which polynomial hashes modulo 2**64 confuse."""
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join("ab"[b] for b in bits).encode(), "".join("ba"[b] for b in bits).encode()]
+    encoder = tokens.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for _ in range(2):
+        ids, counts = encoder.encode(np.frombuffer(b"".join(words), np.uint8), np.array([0, 2048, 4096]))
+        expected = [encoder.tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in words]
+        assert ids.tolist() == expected[0] + expected[1] and counts.tolist() == [len(x) for x in expected]
