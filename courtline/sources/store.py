@@ -90,7 +90,7 @@ class SnapshotStore:
 
     def _write_buckets(self, df: DataFrame, name: str, start: Snapshot, exact: bool = False) -> Snapshot:
         location = self.new_location(name)
-        df.withColumn("_bucket", start.bucket()).repartition("_bucket").write.partitionBy("_bucket").parquet(location)
+        df.withColumn("_bucket", start.bucket()).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(location)
         written = [child for child in self._names(location) if child.startswith("_bucket=")]
         folders = start.folders | {int(child.split("=")[1]): f"{location.rsplit('/', 1)[1]}/{child}" for child in written}
         return self._commit(name, Snapshot(start.version, folders, start.schema, start.keys, start.buckets, start.notes), exact)
