@@ -15,7 +15,7 @@ APPLIED = "_last_seq"
 FIRST_NEW_ID = "first_new_id"
 
 
-def load_mergeable(store: SnapshotStore, name: str, table: DataFrame, keys: list[str], *references: DataFrame, buckets: int = 64) -> Snapshot:
+def load_mergeable(store: SnapshotStore, name: str, table: DataFrame, keys: list[str], *references: DataFrame, buckets: int = 16) -> Snapshot:
     """Publish ``table`` in buckets, ready for merges. New rows get ids above all of its own and all in ``references``.
 
     ``references`` are one-column tables of ids that other tables hold, so no new row takes over rows that refer to a missing one.

@@ -70,7 +70,7 @@ class SnapshotStore:
         self.point(name, location)
         return published
 
-    def publish_buckets(self, df: DataFrame, name: str, keys: list[str], buckets: int = 64, notes: dict | None = None) -> Snapshot:
+    def publish_buckets(self, df: DataFrame, name: str, keys: list[str], buckets: int = 16, notes: dict | None = None) -> Snapshot:
         """Write ``df`` as the new snapshot of ``name``, in buckets by the hash of ``keys``.
 
         Columns whose name starts with an underscore are the writer's own: ``read`` leaves them out.
