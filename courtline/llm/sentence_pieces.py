@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -45,6 +44,21 @@ def word_pattern(pieces: Iterable[str]) -> str:
     return f"{SPACE}*(?:{runs}|[^{SPACE}])|{SPACE}+" if runs else f"{SPACE}*[^{SPACE}]|{SPACE}+"
 
 
+class KnownWords(dict):
+    """The ids of each word seen, as bytes of 32-bit integers; a new word is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.encode(word), np.int32).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes as the library does with the model at ``path``, which must have merges and pieces for single bytes."""
 
@@ -64,7 +78,7 @@ class PieceEncoder:
         if not all(c in self.ids for piece in self.ids for c in piece):
             raise ValueError(f"{path} merges characters that are no pieces themselves")
         self.words = re.compile(word_pattern(self.ids))
-        self.known: dict[str, list[int]] = {}
+        self.known = KnownWords(self.encode_word)
         self.compatible: dict[tuple[str, str], bool] = {}
         self.history: dict[str, list[tuple[float, str, str]] | None] = {"": []}
 
@@ -123,18 +137,8 @@ class PieceEncoder:
             at -= len(piece)
         return ids[::-1]
 
-    def encode(self, text: str) -> Iterator[list[int]]:
-        """The ids of a text, word by word."""
-        known = self.known
-        for word in self.words.findall(self.library.normalize(text)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-                if len(word) <= LONGEST_REMEMBERED:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            yield ids
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.words.findall(self.library.normalize(text)))), np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -152,11 +156,11 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
-        end = [encoder.library.eos_id()]
+        end = np.array([encoder.library.eos_id()], np.int32)
         for batch in batches:
             for rows, _, _ in text_slices(batch):
-                found = [np.fromiter(chain(chain.from_iterable(encoder.encode(text or "")), end), np.int32) for text in rows["text"].to_pylist()]
-                offsets = np.cumsum([0, *map(len, found)])
+                found = [part for text in rows["text"].to_pylist() for part in (encoder.encode(text or ""), end)]
+                offsets = np.cumsum([0, *map(len, found)])[::2]
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
 
@@ -172,7 +176,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = piece_encoder(model).library
         for batch in batches:
-            texts = [None if ids is None else library.decode(ids.values.to_pylist()) for ids in batch["ids"]]
+            texts = [None if ids is None else library.decode(ids.values.to_numpy().tolist()) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, text string")

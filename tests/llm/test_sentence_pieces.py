@@ -16,10 +16,6 @@ def model():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def flat(words):
-    return [i for word in words for i in word]
-
-
 def test_ids_equal_the_librarys(model):
     encoder, library, pick = PieceEncoder(model), sentencepiece.SentencePieceProcessor(model_file=model), random.Random(5)
     pieces = list(encoder.ids)
@@ -27,7 +23,7 @@ def test_ids_equal_the_librarys(model):
     letters = ["".join(pick.choice("theinrsao ▁.,1\n") for _ in range(pick.randint(1, 40))) for _ in range(3000)]
     points = ["".join(chr(pick.choice([pick.randint(1, 0x2FF), pick.randint(0x3000, 0xD7FF), pick.randint(0xE000, 0x1FFFF)])) for _ in range(12)) for _ in range(1000)]
     for text in ODD + joined + letters + points:
-        assert flat(encoder.encode(text)) == library.encode(text), repr(text[:80])
+        assert encoder.encode(text).tolist() == library.encode(text), repr(text[:80])
 
 
 def test_words_are_cut_only_where_no_piece_crosses():
