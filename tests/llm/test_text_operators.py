@@ -119,6 +119,35 @@ def test_passage_around_a_frequent_line_is_found(spark):
     assert got[:11] == [text.split() for text in texts[:11]] and got[11] == [*plain("e1x", 30), *plain("f1x", 30)]
 
 
+def test_passages_go_where_a_search_for_all_runs_finds_them(spark):
+    pick = random.Random(5)
+    passages = [prose(f"passage {i}", pick.randrange(10, 90)) for i in range(30)]
+    texts = [" ".join(x for k in range(4) for x in (prose(f"{i} {k}", pick.randrange(1, 60)), pick.choice(passages))) for i in range(60)]
+    texts += [texts[3], texts[3].replace(" ", " \n"), texts[4].replace("a ", "a\n"), "again and again " * 100, *(prose(f"own {i}", 90) for i in range(10))]
+
+    def runs(words, size):
+        return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+    seen_short, seen_long = set(), set()
+    lefts = without_repeats(spark, texts)
+    assert lefts[60:63] == [[], [], []]
+    for text, left in zip(texts, lefts, strict=True):
+        words = text.split()
+        short = runs(words, 25)
+        if not short & seen_short and len(short) == len(words) - 24:
+            assert left == words
+        assert not runs(left, 50) & seen_long
+        seen_short |= short
+        seen_long |= runs(left, 50)
+
+
+def test_passages_with_a_column_named_key(spark):
+    docs = table(spark, [prose(1, 60), prose(1, 60), None]).withColumns({"KEY": F.lit(1), "doc_key": F.lit(2)})
+    got = line_dedup.remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [(r["text"], r["KEY"], r["doc_key"], r["removed_passages"]) for r in got] == [(prose(1, 60), 1, 2, 0), ("", 1, 2, 1), (None, 1, 2, 0)]
+    assert line_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(1, 300).split()
     copies = [" ".join(base[:k] + ["edited"] + base[k + 1 :]) for k in range(10, 290, 7)]
