@@ -228,7 +228,8 @@ def _all_links(places: DataFrame, features: DataFrame, links: DataFrame, similar
     """``links`` and those that join further classes of texts which share a bucket."""
     label, limit, parts = F.coalesce("component", "a").alias("label"), LEADERS, None
     while True:
-        classes = connected_components(links).withColumnRenamed("node", "a")
+        # As in the search for components, no side of a repeated join is broadcast.
+        classes = connected_components(links).withColumnRenamed("node", "a").hint("merge")
         if parts is None:
             # Two texts alone in a bucket have been compared.
             labelled = places.where("n > 2").withColumnRenamed("text_key", "a").join(classes, "a", "left").select("a", "bucket", label)
@@ -240,11 +241,11 @@ def _all_links(places: DataFrame, features: DataFrame, links: DataFrame, similar
         # Of two texts to be compared, one isn't of the part's largest class, and one has the shingle among its first.
         # So either kind can lead, and the smaller does.
         sizes = sizes.where("others > 0 AND firsts > 0").withColumn("leading", F.least("others", "firsts"))
-        members = write_through(members.join(sizes, "part"), "parts")
+        members = write_through(members.join(sizes.hint("merge"), "part"), "parts")
         able = F.when(F.col("firsts") <= F.col("others"), F.col("first")).otherwise(F.col("label") != F.col("largest"))
         leads = able & (F.col("a").bitwiseAND((1 << 20) - 1) * F.col("leading") < limit << 20)
         leaders = members.where(leads).select("part", F.col("a").alias("b"), F.col("label").alias("leader_label"), F.col("first").alias("leader_first"), *(F.col(x).alias(f"leader_{x}") for x in ("n_shingles", "total_weight")))
-        pairs = members.join(leaders, "part").where((F.col("label") != F.col("leader_label")) & (F.col("first") | F.col("leader_first")) & _may_be_near(similarity))
+        pairs = members.join(leaders.hint("merge"), "part").where((F.col("label") != F.col("leader_label")) & (F.col("first") | F.col("leader_first")) & _may_be_near(similarity))
         links = links.union(_linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), features, similarity))
         if (members.agg(F.max("leading")).first()[0] or 0) <= limit:
             return links
@@ -263,14 +264,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     signed = _signatures(docs, weights)
     places = signed.groupBy("text_key").agg(F.first("buckets").alias("buckets")).select("text_key", F.explode("buckets").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    places = write_through(places.join(shared, "bucket"), "buckets")
+    places = write_through(places.join(shared.hint("merge"), "bucket"), "buckets")
     features = _features(docs, places.select("text_key").distinct(), weights)
     sizes = ["n_shingles", "total_weight"]
-    texts = places.groupBy("text_key").agg(F.sum("n").alias("standing")).join(features.select("text_key", *sizes), "text_key")
-    members = places.drop("n").join(texts, "text_key").withColumnRenamed("text_key", "a")
+    texts = places.groupBy("text_key").agg(F.sum("n").alias("standing")).join(features.select("text_key", *sizes).hint("merge"), "text_key")
+    members = places.drop("n").join(texts.hint("merge"), "text_key").withColumnRenamed("text_key", "a")
     leader = F.struct(F.col("a").alias("b"), *(F.col(size).alias(f"leader_{size}") for size in sizes))
     leaders = members.groupBy("bucket").agg(F.max_by(leader, F.struct("standing", "a")).alias("leader")).select("bucket", "leader.*")
-    led = members.join(leaders, "bucket").where("a <> b").where(_may_be_near(similarity))
+    led = members.join(leaders.hint("merge"), "bucket").where("a <> b").where(_may_be_near(similarity))
     links = _linked(led.select("a", "b").distinct(), features, similarity)
     classes = connected_components(_all_links(places, features, links, similarity))
     labelled = signed.join(classes, signed["text_key"] == classes["node"], "left").select("doc_id", "text_key", F.coalesce("component", "text_key").alias("label"), F.monotonically_increasing_id().alias("row"))
