@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.key_filter import key_filter, may_contain
-from courtline.llm.text_bytes import mix, range_hashes, text_slices
+from courtline.llm.text_bytes import SMALL_SLICE_BYTES, mix, range_hashes, text_slices
 from courtline.session import write_through
 
 #: A shorter match stays where it is: short phrases repeat by chance.
@@ -94,7 +94,7 @@ def _repeated_hashes(docs: DataFrame) -> DataFrame:
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_slices(batch):
+            for _, data, offsets in text_slices(batch, limit=SMALL_SLICE_BYTES):
                 chunks = find_chunks(data, offsets)
                 found, counts = np.unique(chunks.hash[chunks.before < 0].view(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts.astype(np.int64))], ["hash", "n"])
@@ -112,7 +112,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch):
+            for rows, data, offsets in text_slices(batch, limit=SMALL_SLICE_BYTES):
                 chunks = find_chunks(data, offsets)
                 again = chunks.before >= 0
                 shift = np.where(again, chunks.start - chunks.start[chunks.before], 0) if len(again) else chunks.start

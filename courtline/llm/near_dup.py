@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
 from courtline.llm.key_filter import key_filter, may_contain
-from courtline.llm.text_bytes import mix, range_hashes, text_slices
+from courtline.llm.text_bytes import SMALL_SLICE_BYTES, mix, range_hashes, text_slices
 from courtline.session import write_through
 
 SHINGLE_WORDS = 5
@@ -83,7 +83,7 @@ def _word_weights(docs: DataFrame) -> np.ndarray:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(WORD_SLOTS + 1, np.int64)
         for batch in batches:
-            for _, data, offsets in text_slices(batch):
+            for _, data, offsets in text_slices(batch, limit=SMALL_SLICE_BYTES):
                 words, doc = _words(data, offsets)
                 slots = (words % np.uint64(WORD_SLOTS)).astype(np.int64)
                 counts[:-1] += np.bincount(pd.unique(doc * WORD_SLOTS + slots) % WORD_SLOTS, minlength=WORD_SLOTS)
@@ -104,7 +104,7 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch):
+            for rows, data, offsets in text_slices(batch, limit=SMALL_SLICE_BYTES):
                 hashes, weight, doc = _shingles(data, offsets, weights.value)
                 firsts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
                 log_weight, bands = np.log(weight), []
@@ -134,7 +134,7 @@ def _features(docs: DataFrame, keys: DataFrame, weights) -> DataFrame:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(may_contain(wanted.value, batch["text_key"].to_numpy())))
-            for rows, data, offsets in text_slices(batch):
+            for rows, data, offsets in text_slices(batch, limit=SMALL_SLICE_BYTES):
                 hashes, weight, doc = _shingles(data, offsets, weights.value)
                 order = np.lexsort((hashes, doc))
                 edges = np.searchsorted(doc[order], np.arange(len(offsets)))

@@ -13,6 +13,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at once. Working arrays take some tens of bytes for each.
 SLICE_BYTES = 1 << 21
+#: The same for steps that hold many arrays at a time and gain nothing from larger slices.
+SMALL_SLICE_BYTES = (1 << 19) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
