@@ -282,7 +282,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The first document of each class of near-duplicates, with all its columns."""
-    firsts = near_duplicate_classes(docs, similarity).where("is_first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("bigint"), "_key": F.xxhash64(F.coalesce("text", F.lit("")))})
-    kept = keyed.join(firsts, keyed["_id"].eqNullSafe(firsts["_id"]) & (keyed["_key"] == firsts["_key"]), "left_semi")
-    return kept.dropDuplicates(["_id", "_key"]).drop("_id", "_key")
+    doc, key = "_id", "_key"
+    while {doc, key} & {name.lower() for name in docs.columns}:
+        doc, key = f"_{doc}", f"_{key}"
+    firsts = near_duplicate_classes(docs, similarity).where("is_first").select(F.col("doc_id").alias(doc), F.col("text_key").alias(key))
+    keyed = docs.withColumns({doc: F.col("doc_id").cast("bigint"), key: F.xxhash64(F.coalesce("text", F.lit("")))})
+    kept = keyed.join(firsts, keyed[doc].eqNullSafe(firsts[doc]) & (keyed[key] == firsts[key]), "left_semi")
+    return kept.dropDuplicates([doc, key]).drop(doc, key)

@@ -155,8 +155,8 @@ def test_near_duplicates_share_a_class(spark):
     got = {r["doc_id"]: r for r in near_dup.near_duplicate_classes(table(spark, texts)).collect()}
     n = len(copies) + 1
     assert [got[i]["class_id"] for i in range(len(texts))] == [0] * n + [n, n, n + 2, n + 2, n + 4, n + 4, n + 6]
-    kept = near_dup.drop_near_duplicates(table(spark, texts + texts[-1:]))
-    assert sorted(r["doc_id"] for r in kept.collect()) == [0, n, n + 2, n + 4, n + 6]
+    kept = near_dup.drop_near_duplicates(table(spark, texts + texts[-1:]).withColumns({"_id": F.lit(1), "_KEY": F.lit(2)}))
+    assert sorted((r["doc_id"], r["_id"], r["_KEY"]) for r in kept.collect()) == [(i, 1, 2) for i in (0, n, n + 2, n + 4, n + 6)]
 
 
 def test_chain_of_near_duplicates_is_one_class(spark):
