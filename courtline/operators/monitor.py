@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import MINUTE_US, epoch_micros, minute_at_or_after, utc_day
+from courtline.session import task_count
 
 WINDOW_SECONDS = 300
 WINDOW_MINUTES = WINDOW_SECONDS // 60
@@ -31,8 +32,13 @@ QUANTILES = [0.5, 0.95]
 
 def distinct_requests(log: DataFrame, *columns: str) -> DataFrame:
     """One row per request_id with ``columns``. Repeated ids are exact copies, so a hash distinct
-    over just the needed columns removes them (map-side first, then one shuffle)."""
-    return log.select("request_id", *columns).distinct()
+    over just the needed columns removes them.
+
+    Copies are rare, so looking for them before the shuffle would only fill memory with nearly every
+    row of a file. Rows are dealt out by id first, to more tasks for a longer log.
+    """
+    tasks = task_count(log.sparkSession, log.count())
+    return log.select("request_id", *columns).repartition(tasks, "request_id").distinct()
 
 
 def bucket_label(bound: float) -> str:

@@ -8,6 +8,7 @@ from courtline import tables
 from courtline.operators import monitor as M
 from courtline.plans import monitor as jobs
 from courtline.plans import reference_sql
+from courtline.session import task_count
 
 from .oracle import assert_matches, assert_matches_by_key
 
@@ -165,3 +166,14 @@ def test_custom_bounds_and_quantiles(spark):
     assert got[(t, 0.25)] == pytest.approx(0.01) and got[(t, 0.75)] == pytest.approx(0.1)
     labels = {r.le for r in M.latency_histogram_samples(log, bounds=bounds).collect()}
     assert labels == {"0.01", "0.1", "1.0", "+Inf"}
+
+
+def test_a_longer_log_goes_to_more_tasks(spark):
+    assert task_count(spark, 10) == spark.sparkContext.defaultParallelism
+    assert task_count(spark, 10_000_000) == 20
+
+
+@pytest.mark.parametrize("job", [jobs.run_request_rates_from_log])
+def test_requests_are_dealt_out_by_id_before_copies_are_dropped(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(request_id" in plan and "REPARTITION_BY_NUM" in plan
