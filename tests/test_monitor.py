@@ -173,7 +173,7 @@ def test_a_longer_log_goes_to_more_tasks(spark):
     assert task_count(spark, 10_000_000) == 20
 
 
-@pytest.mark.parametrize("job", [jobs.run_request_rates_from_log, jobs.run_request_counter_samples])
+@pytest.mark.parametrize("job", [jobs.run_request_rates_from_log, jobs.run_request_counter_samples, jobs.run_latency_histogram_samples])
 def test_requests_are_dealt_out_by_id_before_copies_are_dropped(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(request_id" in plan and "REPARTITION_BY_NUM" in plan
