@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.columns import nonzero_ratio, utc_day
 from courtline.operators.monitor import distinct_requests
+from courtline.session import task_count
 
 
 def magnitude_range(value: Column) -> Column:
@@ -18,22 +19,24 @@ def magnitude_range(value: Column) -> Column:
     return (F.signum(value) * F.floor(F.log1p(F.abs(value) * 1000) * 16)).cast("int")
 
 
-def running_by_value(rows: DataFrame, keys: list[str], value: str, measures: list[str]) -> DataFrame:
-    """Replace each measure by its sum over the group's values up to this one, and add the group's ``<measure>_total``.
+def running_by_value(rows: DataFrame, keys: list[str], value: str, measures: list[str], tasks: int) -> DataFrame:
+    """Sum each measure over the group's rows up to each value, and add the group's ``<measure>_total``.
 
-    ``rows`` has one row per group ``keys`` and value.
+    ``rows`` may repeat a value; the result has one row per group ``keys`` and value. Rows go to one of ``tasks`` tasks by group
+    and range, where they are counted, ordered and raised. Most values are rare, so counting them before that would only fill memory.
     """
-    dealt = rows.withColumn("_range", magnitude_range(F.col(value)))
-    sums = dealt.groupBy(*keys, "_range").agg(*[F.sum(m).alias(m) for m in measures])
+    part = [*keys, "_range"]
+    dealt = rows.withColumn("_range", magnitude_range(F.col(value))).repartition(tasks, *part)
+    counted = dealt.groupBy(*part, value).agg(*[F.sum(m).alias(m) for m in measures])
+    sums = counted.groupBy(*part).agg(*[F.sum(m).alias(m) for m in measures])
     below = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sums.select(
-        *keys,
-        "_range",
+        *part,
         *[F.coalesce(F.sum(m).over(below), F.lit(0)).alias(f"_{m}") for m in measures],
         *[F.sum(m).over(Window.partitionBy(*keys)).alias(f"{m}_total") for m in measures],
     )
-    inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    running = dealt.withColumns({m: F.sum(m).over(inside) for m in measures}).join(ranges, [*keys, "_range"])
+    inside = Window.partitionBy(*part).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    running = counted.withColumns({m: F.sum(m).over(inside) for m in measures}).join(ranges, part)
     return running.select(*keys, value, *[(F.col(m) + F.col(f"_{m}")).alias(m) for m in measures], *[f"{m}_total" for m in measures])
 
 
@@ -41,19 +44,19 @@ def latency_by_instance(log: DataFrame, percents: tuple[int, ...] = (50, 95, 99)
     """Per UTC day and instance: requests and exact latency percentiles, each an observed value at rank ceil(p n / 100)."""
     keys = ["day", "instance"]
     requests = distinct_requests(log, "instance", "ts", "latency_seconds").withColumn("day", utc_day("ts"))
-    counts = requests.groupBy(*keys, "latency_seconds").agg(F.count(F.lit(1)).alias("n"))
+    tasks = task_count(log.sparkSession, log.count())
     reached = lambda p: F.col("n") * 100 >= F.col("n_total") * p
     return (
-        running_by_value(counts, keys, "latency_seconds", ["n"])
+        running_by_value(requests.withColumn("n", F.lit(1)), keys, "latency_seconds", ["n"], tasks)
         .groupBy(*keys)
         .agg(F.max("n_total").alias("request_count"), *[F.min(F.when(reached(p), F.col("latency_seconds"))).alias(f"p{p}") for p in percents])
     )
 
 
-def _feature_values(rows: DataFrame, features: list[str], *keys: str) -> DataFrame:
-    """How often each value of each feature occurs: keys, feature, value, n."""
+def _feature_values(rows: DataFrame, features: list[str], asked: int, learnt: int) -> DataFrame:
+    """One row per day, feature and row, with the value and what it adds to the requests and to the training rows."""
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
-    return rows.select(*keys, F.inline(pairs)).groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    return rows.select("day", F.inline(pairs), F.lit(asked).alias("asked"), F.lit(learnt).alias("learnt"))
 
 
 def feature_drift(requests: DataFrame, training: DataFrame, features: list[str]) -> DataFrame:
@@ -62,16 +65,13 @@ def feature_drift(requests: DataFrame, training: DataFrame, features: list[str])
     Requests with a feature that isn't finite are left out. ``drift`` is NULL without training rows.
     """
     finite = F.forall(F.array(*features), lambda x: F.abs(x) < float("inf"))
-    asked = _feature_values(requests.where(finite).withColumn("day", utc_day("received_at")), features, "day")
-    days = asked.select("day", "feature").distinct()
-    learnt = _feature_values(training, features).join(days, "feature")
-    none = F.lit(0).cast("bigint")
-    both = asked.select("day", "feature", "value", F.col("n").alias("asked"), none.alias("learnt")).unionByName(
-        learnt.select("day", "feature", "value", none.alias("asked"), F.col("n").alias("learnt"))
-    )
+    asked = requests.where(finite).withColumn("day", utc_day("received_at"))
+    days = asked.select("day").distinct()
+    both = _feature_values(asked, features, 1, 0).unionByName(_feature_values(training.crossJoin(days), features, 0, 1))
+    rows = requests.count() + training.count() * days.count()
     keys = ["day", "feature"]
-    values = both.groupBy(*keys, "value").agg(F.sum("asked").alias("asked"), F.sum("learnt").alias("learnt"))
     gap = F.abs(nonzero_ratio("asked", "asked_total") - nonzero_ratio("learnt", "learnt_total"))
-    return running_by_value(values, keys, "value", ["asked", "learnt"]).groupBy(*keys).agg(
+    tasks = task_count(requests.sparkSession, rows * len(features))
+    return running_by_value(both, keys, "value", ["asked", "learnt"], tasks).groupBy(*keys).agg(
         F.max("asked_total").alias("request_count"), F.max("learnt_total").alias("training_count"), F.max(gap).alias("drift")
     )

@@ -83,3 +83,10 @@ def test_backtest_job(spark, sf_dir):
 
 def test_drift_job(spark, sf_dir):
     assert all(0 <= r["drift"] <= 1 for r in monitor.run_score_feature_drift(spark, sf_dir).collect())
+
+
+def test_drift_deals_values_out_before_it_counts_them(spark):
+    requests = spark.createDataFrame([(1, DAY, 1.0)], "request_id bigint, received_at timestamp, f double")
+    drift = distribution.feature_drift(requests, requests.select("f"), ["f"])
+    plan = drift._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and drift.first()["drift"] == 0
