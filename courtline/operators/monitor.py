@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import MINUTE_US, epoch_micros, minute_at_or_after, utc_day
+from courtline.functions.columns import DAY_US, MINUTE_US, epoch_micros, minute_at_or_after, utc_day
 from courtline.session import task_count
 
 WINDOW_SECONDS = 300
@@ -59,31 +59,44 @@ def step_after(ts: str, step_us: int) -> Column:
     return (F.floor(epoch_micros(ts) / step_us) + 1) * step_us
 
 
-def _running(per_step: DataFrame, key: str, measures: list[str], step_us: int = MINUTE_US) -> DataFrame:
-    """Cumulative sums of ``measures`` at every step of each key, idle steps included.
+def _per_step(log: DataFrame, column: str, step_us: int, *measures: Column) -> DataFrame:
+    """``measures`` of the distinct requests, by ``series`` (the instance and day) and by the step (``m``) that ends after them.
 
-    Running totals are computed over the active steps only (one sort per key of
-    the steps that carry data); each active step then fills the idle steps up to
-    the next active one with a local explode, so idle steps are never shuffled
-    or sorted.
+    The requests of one day of an instance go to one task, and a longer log to more tasks. As a struct, ``series``
+    joins with itself also where the instance is null.
     """
-    upto = Window.partitionBy(key).orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    ordered = Window.partitionBy(key).orderBy("m")
-    running = per_step.select(
-        key, "m", F.lead("m").over(ordered).alias("_next"), *[F.sum(m).over(upto).alias(m) for m in measures]
-    )
-    last_filled = F.coalesce(F.col("_next") - step_us, F.col("m"))
-    return running.select(key, F.explode(F.sequence("m", last_filled, F.lit(step_us))).alias("m"), *measures)
+    m = step_after("ts", step_us)
+    series = F.struct("instance", F.floor(m / DAY_US).alias("day")).alias("series")
+    tasks = task_count(log.sparkSession, log.count())
+    requests = distinct_requests(log, "instance", "ts", column).select(series, m.alias("m"), column)
+    return requests.repartition(tasks, "series").groupBy("series", "m").agg(*measures)
+
+
+def _running(per_step: DataFrame, measures: list[str], step_us: int = MINUTE_US) -> DataFrame:
+    """Cumulative sums of ``measures`` at every step of each instance, idle steps included.
+
+    Running totals are computed over the active steps of a day and added to
+    those of the days before it, which come from a table of one row per instance
+    and day, so no window spans a whole series. Each active step then fills the
+    idle steps up to the next active one with a local explode, so idle steps are
+    never shuffled or sorted.
+    """
+    days = per_step.groupBy("series").agg(F.min("m").alias("first"), *[F.sum(m).alias(m) for m in measures])
+    by_day = Window.partitionBy("series.instance").orderBy("series.day")
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("series", F.lead("first").over(by_day).alias("_later"), *[F.sum(m).over(before).alias(f"_{m}") for m in measures])
+    in_day = Window.partitionBy("series").orderBy("m")
+    upto = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    running = per_step.select("series", "m", F.lead("m").over(in_day).alias("_next"), *[F.sum(m).over(upto).alias(m) for m in measures])
+    totals = [(F.col(m) + F.coalesce(f"_{m}", F.lit(0))).alias(m) for m in measures]
+    last_filled = F.coalesce(F.coalesce("_next", "_later") - step_us, F.col("m"))
+    return running.join(carried, "series").select("series.instance", F.explode(F.sequence("m", last_filled, F.lit(step_us))).alias("m"), *totals)
 
 
 def request_counter_samples(log: DataFrame, step_us: int = MINUTE_US) -> DataFrame:
     """Per instance and sample time t (every step, idle steps included): requests and errors with ts < t."""
-    per_minute = (
-        distinct_requests(log, "instance", "ts", "is_error")
-        .groupBy("instance", step_after("ts", step_us).alias("m"))
-        .agg(F.count(F.lit(1)).alias("requests_total"), F.count_if("is_error").alias("errors_total"))
-    )
-    out = _running(per_minute, "instance", ["requests_total", "errors_total"], step_us)
+    per_step = _per_step(log, "is_error", step_us, F.count(F.lit(1)).alias("requests_total"), F.count_if("is_error").alias("errors_total"))
+    out = _running(per_step, ["requests_total", "errors_total"], step_us)
     return out.select("instance", F.timestamp_micros("m").alias("sample_ts"), "requests_total", "errors_total")
 
 
@@ -93,12 +106,9 @@ def latency_histogram_samples(log: DataFrame, step_us: int = MINUTE_US, bounds:
     ``bounds`` are increasing and end with infinity (the unbounded bucket).
     """
     buckets = [f"b{i}" for i in range(len(bounds))]
-    per_minute = (
-        distinct_requests(log, "instance", "ts", "latency_seconds")
-        .groupBy("instance", step_after("ts", step_us).alias("m"))
-        .agg(*bucket_counts(F.col("latency_seconds"), bounds), F.sum("latency_seconds").alias("latency_sum"))
-    )
-    out = _running(per_minute, "instance", [*buckets, "latency_sum"], step_us)
+    counts = bucket_counts(F.col("latency_seconds"), bounds)
+    per_step = _per_step(log, "latency_seconds", step_us, *counts, F.sum("latency_seconds").alias("latency_sum"))
+    out = _running(per_step, [*buckets, "latency_sum"], step_us)
     labels = [bucket_label(b) for b in bounds]
     rows = F.array(*[F.struct(F.lit(label).alias("le"), F.col(b).alias("bucket_count")) for label, b in zip(labels, buckets)])
     return out.select(

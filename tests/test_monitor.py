@@ -1,4 +1,5 @@
 import math
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -177,3 +178,22 @@ def test_a_longer_log_goes_to_more_tasks(spark):
 def test_requests_are_dealt_out_by_id_before_copies_are_dropped(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(request_id" in plan and "REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.run_request_counter_samples, jobs.run_latency_histogram_samples])
+def test_running_totals_are_ordered_within_a_day(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(series#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_running_totals_go_on_over_days(spark):
+    # Made-up requests on days apart, some at midnight and some without an instance.
+    day = 86_400
+    seconds = [(30, "a"), (day - 60, "a"), (day - 1, "a"), (day, None), (3 * day, "a"), (3 * day + 61, None), (5 * day, "a")]
+    log = _log(spark, [(i, s, inst, i % 2 == 0, 0.5) for i, (s, inst) in enumerate(seconds)])
+    for inst in ("a", None):
+        own = [(s, i % 2 == 0) for i, (s, of) in enumerate(seconds) if of == inst]
+        rows = M.request_counter_samples(log).where(F.col("instance").eqNullSafe(F.lit(inst))).orderBy("sample_ts").collect()
+        ends = [60 * k for k in range(own[0][0] // 60 + 1, own[-1][0] // 60 + 2)]
+        assert [r.sample_ts for r in rows] == [at(timedelta(seconds=t)) for t in ends]
+        assert [(r.requests_total, r.errors_total) for r in rows] == [(sum(s < t for s, _ in own), sum(s < t and e for s, e in own)) for t in ends]
