@@ -67,7 +67,8 @@ def _per_step(log: DataFrame, column: str, step_us: int, *measures: Column) -> D
     """
     m = step_after("ts", step_us)
     series = F.struct("instance", F.floor(m / DAY_US).alias("day")).alias("series")
-    tasks = task_count(log.sparkSession, log.count())
+    # Steps with many measures take more memory.
+    tasks = task_count(log.sparkSession, log.count() * (8 + len(measures)), 5_000_000)
     requests = distinct_requests(log, "instance", "ts", column).select(series, m.alias("m"), column)
     return requests.repartition(tasks, "series").groupBy("series", "m").agg(*measures)
 

@@ -197,3 +197,12 @@ def test_running_totals_go_on_over_days(spark):
         ends = [60 * k for k in range(own[0][0] // 60 + 1, own[-1][0] // 60 + 2)]
         assert [r.sample_ts for r in rows] == [at(timedelta(seconds=t)) for t in ends]
         assert [(r.requests_total, r.errors_total) for r in rows] == [(sum(s < t for s, _ in own), sum(s < t and e for s, e in own)) for t in ends]
+
+
+def test_histograms_go_to_more_tasks_than_counters(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(M, "task_count", lambda *size: asked.append(task_count(spark, 10**7 * size[1], *size[2:])) or 4)
+    log = _log(spark, [(1, 10, "a", False, 0.004)])
+    M.request_counter_samples(log)
+    M.latency_histogram_samples(log)
+    assert max(asked[2:]) > 2 * max(asked[:2])
