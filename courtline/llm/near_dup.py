@@ -37,6 +37,9 @@ WORD_SLOTS = 1 << 18
 #: Shingles share this many counters, which only order them: the fuller they are, the larger are the parts.
 SHINGLE_SLOTS = 1 << 20
 
+#: The sizes of a text, one for each measure of similarity.
+SIZES = ("n_shingles", "total_weight")
+
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -177,12 +180,26 @@ def _may_be_near(similarity: float) -> Column:
     return F.greatest(ratio("n_shingles"), ratio("total_weight")) >= similarity - 1e-4
 
 
+def _may_share_enough(similarity: float) -> Column:
+    """False if what text and leader have left from the part's shingle on is too little for either measure to reach ``similarity``.
+
+    Near texts pass in the part of the rarest shingle that both have.
+    """
+
+    def most(size: str) -> Column:
+        shared = F.least(f"{size}_left", f"leader_{size}_left")
+        return shared / (F.col(size) + F.col(f"leader_{size}") - shared)
+
+    return F.greatest(*map(most, SIZES)) >= similarity - 1e-4
+
+
 def _rarest_shingles(features: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """(part, a, first, sizes): the rarest shingles of ``texts`` that another text may have among its rarest too.
+    """(part, a, first, sizes, sizes left): the rarest shingles of ``texts`` that another text may have among its rarest too.
 
     Two texts as similar as asked for share at least one. Both take their shingles in the same order, and those that a text
     leaves out have less than the share of its number and weight that a near text must have. A larger text must share
     even more of the smaller one, so the rarest shingle of both is among those that the smaller one has marked ``first``.
+    What is left of a text from a shingle on, in that order, is all it can share with a text that has none of its rarer ones.
     """
     context, least = features.sparkSession.sparkContext, similarity - 1e-4
     of_smaller = 2 * least / (1 + least)
@@ -206,7 +223,7 @@ def _rarest_shingles(features: DataFrame, texts: DataFrame, similarity: float) -
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch, parts, firsts = chosen(batch), [], []
+            batch, parts, firsts, left = chosen(batch), [], [], [np.zeros((2, 0))]
             for x, y in zip(batch["shingles"], batch["weights"], strict=True):
                 shingles, weights = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.float32)
                 times = table.value[(shingles % np.uint64(SHINGLE_SLOTS)).astype(np.int64)]
@@ -214,19 +231,23 @@ def _rarest_shingles(features: DataFrame, texts: DataFrame, similarity: float) -
                 sums = np.cumsum(weights[order], dtype=np.float64)
                 n, n_first = (1 + max(int(len(order) * (1 - x)), int(np.searchsorted(sums, sums[-1] * (1 - x), "right"))) for x in (least, of_smaller))
                 kept = np.flatnonzero(times[order[:n]] > 1)
+                left.append(np.stack([len(order) - kept, sums[-1] - sums[kept] + weights[order[kept]]]))
                 parts.append(shingles[order[kept]])
                 firsts.append(kept < n_first)
             of = pa.array(np.repeat(np.arange(len(parts)), [len(x) for x in parts]).astype(np.int64))
             shared = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
             first = np.concatenate([np.zeros(0, bool), *firsts])
-            yield pa.RecordBatch.from_arrays([pa.array(shared), pa.array(first), *(batch[c].take(of) for c in ("text_key", "n_shingles", "total_weight"))], ["part", "first", "a", "n_shingles", "total_weight"])
+            sizes = [batch[c].take(of) for c in ("text_key", "n_shingles", "total_weight")]
+            yield pa.RecordBatch.from_arrays([pa.array(shared), pa.array(first), *sizes, *map(pa.array, np.concatenate(left, 1))], ["part", "first", "a", *SIZES, *(f"{x}_left" for x in SIZES)])
 
-    return write_through(features.mapInArrow(rarest, "part bigint, first boolean, a bigint, n_shingles double, total_weight double"), "rare-shingles")
+    return write_through(features.mapInArrow(rarest, "part bigint, first boolean, a bigint, n_shingles double, total_weight double, n_shingles_left double, total_weight_left double"), "rare-shingles")
 
 
 def _all_links(places: DataFrame, features: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
     """``links`` and those that join further classes of texts which share a bucket."""
     label, limit, parts = F.coalesce("component", "a").alias("label"), LEADERS, None
+    # The text with the least of its own is near most others of the part, so it always leads too.
+    central = F.max(F.struct(F.col("n_shingles_left") / F.col("n_shingles"), "a")).alias("central")
     while True:
         # As in the search for components, no side of a repeated join is broadcast.
         classes = connected_components(links).withColumnRenamed("node", "a").hint("merge")
@@ -236,16 +257,16 @@ def _all_links(places: DataFrame, features: DataFrame, links: DataFrame, similar
             mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
             parts = _rarest_shingles(features, labelled.join(mixed, "bucket").select("a").distinct(), similarity)
         members = parts.join(classes, "a", "left").select(*parts.columns, label)
-        sizes = members.groupBy("part", "label").agg(F.count("*").alias("n"), F.count_if("first").alias("firsts")).groupBy("part")
-        sizes = sizes.agg(F.max_by("label", F.struct("n", "label")).alias("largest"), (F.sum("n") - F.max("n")).alias("others"), F.sum("firsts").alias("firsts"))
+        sizes = members.groupBy("part", "label").agg(F.count("*").alias("n"), F.count_if("first").alias("firsts"), central).groupBy("part")
+        sizes = sizes.agg(F.max_by("label", F.struct("n", "label")).alias("largest"), (F.sum("n") - F.max("n")).alias("others"), F.sum("firsts").alias("firsts"), F.max("central")["a"].alias("central"))
         # Of two texts to be compared, one isn't of the part's largest class, and one has the shingle among its first.
         # So either kind can lead, and the smaller does.
         sizes = sizes.where("others > 0 AND firsts > 0").withColumn("leading", F.least("others", "firsts"))
         members = write_through(members.join(sizes.hint("merge"), "part"), "parts")
         able = F.when(F.col("firsts") <= F.col("others"), F.col("first")).otherwise(F.col("label") != F.col("largest"))
-        leads = able & (F.col("a").bitwiseAND((1 << 20) - 1) * F.col("leading") < limit << 20)
-        leaders = members.where(leads).select("part", F.col("a").alias("b"), F.col("label").alias("leader_label"), F.col("first").alias("leader_first"), *(F.col(x).alias(f"leader_{x}") for x in ("n_shingles", "total_weight")))
-        pairs = members.join(leaders.hint("merge"), "part").where((F.col("label") != F.col("leader_label")) & (F.col("first") | F.col("leader_first")) & _may_be_near(similarity))
+        leads = (F.col("a") == F.col("central")) | able & (F.col("a").bitwiseAND((1 << 20) - 1) * F.col("leading") < limit << 20)
+        leaders = members.where(leads).select("part", F.col("a").alias("b"), F.col("label").alias("leader_label"), F.col("first").alias("leader_first"), *(F.col(x).alias(f"leader_{x}") for x in (*SIZES, *(f"{x}_left" for x in SIZES))))
+        pairs = members.join(leaders.hint("merge"), "part").where((F.col("label") != F.col("leader_label")) & (F.col("first") | F.col("leader_first")) & _may_share_enough(similarity))
         links = links.union(_linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), features, similarity))
         if (members.agg(F.max("leading")).first()[0] or 0) <= limit:
             return links
@@ -266,10 +287,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     places = write_through(places.join(shared.hint("merge"), "bucket"), "buckets")
     features = _features(docs, places.select("text_key").distinct(), weights)
-    sizes = ["n_shingles", "total_weight"]
-    texts = places.groupBy("text_key").agg(F.sum("n").alias("standing")).join(features.select("text_key", *sizes).hint("merge"), "text_key")
+    texts = places.groupBy("text_key").agg(F.sum("n").alias("standing")).join(features.select("text_key", *SIZES).hint("merge"), "text_key")
     members = places.drop("n").join(texts.hint("merge"), "text_key").withColumnRenamed("text_key", "a")
-    leader = F.struct(F.col("a").alias("b"), *(F.col(size).alias(f"leader_{size}") for size in sizes))
+    leader = F.struct(F.col("a").alias("b"), *(F.col(size).alias(f"leader_{size}") for size in SIZES))
     leaders = members.groupBy("bucket").agg(F.max_by(leader, F.struct("standing", "a")).alias("leader")).select("bucket", "leader.*")
     led = members.join(leaders.hint("merge"), "bucket").where("a <> b").where(_may_be_near(similarity))
     links = _linked(led.select("a", "b").distinct(), features, similarity)

@@ -180,6 +180,17 @@ def test_many_groups_of_copies_on_one_template(spark):
     assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_texts_that_share_too_little_are_not_compared(spark, monkeypatch):
+    form, pick, compared, linked = plain("form", 300), random.Random(3), [], near_dup._linked
+    monkeypatch.setattr(near_dup, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    texts = []
+    for text in range(210):
+        places = {10 * x + 5 for x in pick.sample(range(29), 6 if text < 10 else 8)}
+        texts.append(" ".join(f"entry{text}x{i}" if i in places else word for i, word in enumerate(form)))
+    near_dup.near_duplicate_classes(table(spark, texts))
+    assert sum(compared[1:]) <= 10 * 9 / 2
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = language.train_language_model(docs.where("doc_id % 4 <> 2"))
