@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text_bytes import mix, range_hashes, text_slices
+from courtline.llm.text_bytes import SMALL_SLICE_BYTES, mix, range_hashes, text_slices
 from courtline.session import scratch_path
 
 BLOCK = 256
@@ -158,10 +158,12 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Encodes texts as the tokenizer file would, but each distinct chunk of text only once.
 
-    The memory of chunks, by 64-bit hash, is emptied when it holds ``capacity`` of them; that costs time, never results.
+    The memory of chunks, by 64-bit hash, is emptied when it holds ``capacity`` of them, or 16 times as many ids; that
+    costs time, never results. It is kept in sorted arrays, which take a fraction of what a dictionary does in each of an
+    executor's workers.
     """
 
-    def __init__(self, path: str, capacity: int = 1 << 21) -> None:
+    def __init__(self, path: str, capacity: int = 1 << 20) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -170,8 +172,31 @@ class ChunkEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[int, int] = {}
-        self.pool, self.counts = array("I"), array("i")
+        self.hashes, self.begins, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.pool = np.zeros(0, np.uint32)
+
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash is one of those remembered."""
+        places = np.searchsorted(self.hashes, hashes)
+        known = places < len(self.hashes)
+        known[known] = self.hashes[places[known]] == hashes[known]
+        return known
+
+    def _remember(self, hashes: np.ndarray, chunks: list[str]) -> None:
+        """Encode new chunks and keep their ids."""
+        pool, counts = array("I"), []
+        for i in range(0, len(chunks), 4096):
+            for encoding in self.tokenizer.encode_batch_fast(chunks[i : i + 4096], add_special_tokens=False):
+                found = encoding.ids
+                pool.extend(found)
+                counts.append(len(found))
+        begins = len(self.pool) + np.cumsum(counts) - counts
+        order = np.argsort(hashes)
+        places = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, places, hashes[order])
+        self.begins = np.insert(self.begins, places, begins[order])
+        self.counts = np.insert(self.counts, places, np.array(counts)[order])
+        self.pool = np.concatenate([self.pool, np.array(pool, np.uint32)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts that lie in ``data`` at ``offsets``, and the number of ids of each text."""
@@ -183,28 +208,19 @@ class ChunkEncoder:
         hashes[long] = mix(np.arange(self.long_chunks, self.long_chunks + len(long), dtype=np.uint64))
         self.long_chunks += len(long)
         which, distinct = pd.factorize(hashes)
-        if len(self.numbers) > self.capacity:
+        if max(len(self.hashes), len(self.pool) // 16) > self.capacity:
             self._forget()
-        numbers = self.numbers
-        known = np.fromiter((numbers.get(h, -1) for h in distinct.tolist()), np.int64, len(distinct))
-        fresh = np.flatnonzero(known < 0)
+        fresh = np.flatnonzero(~self._known(distinct))
         if len(fresh):
             first = np.empty(len(distinct), np.int64)
             first[which[::-1]] = np.arange(len(which))[::-1]
             raw = data.tobytes()
             chunks = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist(), strict=True)]
-            known[fresh] = np.arange(len(numbers), len(numbers) + len(fresh))
-            numbers.update(zip(distinct[fresh].tolist(), known[fresh].tolist(), strict=True))
-            for i in range(0, len(chunks), 4096):
-                for encoding in self.tokenizer.encode_batch_fast(chunks[i : i + 4096], add_special_tokens=False):
-                    found = encoding.ids
-                    self.pool.extend(found)
-                    self.counts.append(len(found))
-        counts = np.array(self.counts, np.int64)
-        begins = (np.cumsum(counts) - counts)[known][which]
-        counts = counts[known][which]
+            self._remember(distinct[fresh], chunks)
+        places = np.searchsorted(self.hashes, distinct)[which]
+        begins, counts = self.begins[places].astype(np.int64), self.counts[places].astype(np.int64)
         ends_of = np.cumsum(counts)
-        ids = np.array(self.pool, np.uint32)[np.repeat(begins - (ends_of - counts), counts) + np.arange(counts.sum())]
+        ids = self.pool[np.repeat(begins - (ends_of - counts), counts) + np.arange(counts.sum())]
         return ids, np.diff(np.append(0, ends_of)[np.searchsorted(starts, offsets)])
 
 
@@ -228,7 +244,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int, o
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = chunk_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows, data, offsets in text_slices(batch):
+            for rows, data, offsets in text_slices(batch, limit=SMALL_SLICE_BYTES):
                 ids, lengths = encoder.encode(data, offsets)
                 ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
                 words, first, escapes = pack_ids(ids)

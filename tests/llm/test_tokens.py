@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -97,3 +98,15 @@ def test_long_words_with_one_hash_keep_their_own_ids():
         ids, counts = encoder.encode(np.frombuffer(b"".join(words), np.uint8), np.array([0, 2048, 4096]))
         expected = [encoder.tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in words]
         assert ids.tolist() == expected[0] + expected[1] and counts.tolist() == [len(x) for x in expected]
+
+
+def test_remembered_chunks_take_little_memory():
+    encoder, rounds, words = tokens.ChunkEncoder(tokenizer(FILES[1])), 6, 20_000
+    for i in range(rounds + 1):
+        text = "".join(f"w{i * words + j}x " for j in range(words)).encode()  # words made up for the test
+        encoder.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        if not i:
+            tracemalloc.start()  # the first round also fills tables that all encoders share
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 80 * rounds * words
