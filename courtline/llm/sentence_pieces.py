@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame
 from courtline.llm.text_bytes import text_slices
 
 SPACE = "▁"  # stands for a space in pieces
-#: Distinct words whose ids, and pairs of pieces whose compatibility, a worker remembers. Forgetting costs time, never results.
-REMEMBERED = 1 << 20
+#: Distinct words whose ids, and pairs of pieces whose compatibility, a worker remembers, about 100 MB in all. An executor has
+#: several workers. Forgetting costs time, never results.
+REMEMBERED = 1 << 19
 #: Longer words, such as encoded data, are rarely seen again.
 LONGEST_REMEMBERED = 64
+#: Documents that are decoded before they are passed on.
+DECODED_ROWS = 256
 
 
 def word_pattern(pieces: Iterable[str]) -> str:
@@ -45,25 +48,36 @@ def word_pattern(pieces: Iterable[str]) -> str:
 
 
 class KnownWords(dict):
-    """The ids of each word seen, as bytes of 32-bit integers; a new word is encoded when it is looked up."""
+    """The ids of words seen lately, as bytes of 32-bit integers; a new word is encoded when it is looked up.
+
+    Once ``REMEMBERED`` / 2 words are here, they replace the ``older`` ones, from where those that are used again come back.
+    """
 
     def __init__(self, encode: Callable[[str], list[int]]) -> None:
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), np.int32).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = np.array(self.encode(word), np.int32).tobytes()
         if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def piece_library(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
 class PieceEncoder:
     """Encodes as the library does with the model at ``path``, which must have merges and pieces for single bytes."""
 
     def __init__(self, path: str) -> None:
-        self.library = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.library = piece_library(path)
         size, of = self.library.get_piece_size(), self.library
         self.bytes = [i for i in range(size) if of.is_byte(i)]
         if len(self.bytes) != 256:
@@ -174,9 +188,11 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = piece_encoder(model).library
+        library = piece_library(model)
         for batch in batches:
-            texts = [None if ids is None else library.decode(ids.values.to_numpy().tolist()) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for low in range(0, batch.num_rows, DECODED_ROWS):
+                rows = batch.slice(low, DECODED_ROWS)
+                texts = [None if ids is None else library.decode(ids.values.to_numpy().tolist()) for ids in rows["ids"]]
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, text string")

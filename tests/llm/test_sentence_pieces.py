@@ -6,6 +6,7 @@ import random
 import pytest
 import sentencepiece
 
+from courtline.llm import sentence_pieces
 from courtline.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces, word_pattern
 
 ODD = ["", " ", "   ", "a", "  two  spaces ", "tab\tline\r\nend", "▁mark▁", "\x00�", "日本語 \U0001f600\U0001f9ff", "</s> <unk> <0x41>", "²..__.,", " " * 70 + "x", "a" * 3000, "aab " * 20000]
@@ -42,3 +43,13 @@ def test_tables_with_nulls_repeats_and_other_columns(spark, model):
     expected = [(i, library.encode(text or "") + [library.eos_id()], library.decode(library.encode(text or ""))) for i, text, _ in rows]
     assert sorted(map(tuple, found), key=key) == sorted(expected, key=key)
     assert encode_pieces(docs.limit(0), model).count() == 0
+
+
+def test_words_in_use_stay_remembered_and_others_go(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED", 8)
+    encoded = []
+    known = sentence_pieces.KnownWords(lambda word: encoded.append(word) or [len(word)])
+    for i in range(50):
+        assert known["often"] == b"\x05\0\0\0" and known[f"once{i}"]
+        assert len(known) + len(known.older) <= 8
+    assert encoded.count("often") == 1 and len(encoded) == 51
